@@ -14,20 +14,30 @@ def filter_topic(log: DataFrame, topic: str = COMMENT_TOPIC) -> DataFrame:
     return log.where(F.col("topic") == topic)
 
 
-def distinct_messages(log: DataFrame, keys=("partition", "offset")) -> DataFrame:
+def distinct_messages(log: DataFrame, keys=("partition", "offset"), copies: str = "exact", log_time_delay: str = "10 minutes") -> DataFrame:
     """One row per message: exported copies share (topic, partition, offset) and every column.
 
-    On a stream the envelope time joins the key and a watermark on it bounds the state, so the
-    copies collapse without keeping every key forever.
+    Batch input is de-duplicated on the key (a hash aggregate with map-side partial reduction).
+    On a stream, ``copies`` chooses how:
+
+    * ``"exact"``: streaming de-duplication on the key. Exact whatever the batching, but its
+      state holds every key seen (use a RocksDB state store at scale).
+    * ``"log_time"``: a watermark on the envelope time bounds the state; copies must arrive
+      within ``log_time_delay`` of each other. The query then owns that watermark.
+    * ``"none"``: no de-duplication, for sources whose keys are unique (a Kafka topic).
     """
-    if log.isStreaming:
-        return log.withWatermark("timestamp", "10 minutes").dropDuplicates([*keys, "timestamp"])
+    if not log.isStreaming:
+        return log.dropDuplicates(list(keys))
+    if copies == "none":
+        return log
+    if copies == "log_time":
+        return log.withWatermark("timestamp", log_time_delay).dropDuplicates([*keys, "timestamp"])
     return log.dropDuplicates(list(keys))
 
 
-def comment_messages(log: DataFrame, topic: str = COMMENT_TOPIC) -> DataFrame:
+def comment_messages(log: DataFrame, topic: str = COMMENT_TOPIC, copies: str = "exact") -> DataFrame:
     """Distinct messages of the comment topic."""
-    return distinct_messages(filter_topic(log.select("topic", "partition", "offset", "timestamp", "value"), topic))
+    return distinct_messages(filter_topic(log.select("topic", "partition", "offset", "timestamp", "value"), topic), copies=copies)
 
 
 def parse_comments(messages: DataFrame) -> DataFrame:

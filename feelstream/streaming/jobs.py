@@ -1 +1,251 @@
-"""Streaming jobs (filled in below)."""
+"""Structured Streaming jobs over the message log.
+
+Every job takes a streaming DataFrame in the envelope layout (Kafka topic or a folder of
+exported envelope files), a checkpoint location and an output table, so the same job serves a
+live topic and a replay of files. ``available_now=True`` processes what is there and stops;
+otherwise a micro-batch starts every ``interval``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from feelstream.operators.classifier import score
+from feelstream.operators.enrich import enriched_rows
+from feelstream.operators.messages import bad_messages, comment_messages, parse_comments
+from feelstream.streaming.sinks import BatchTableSink, write_batch
+
+DEFAULT_INTERVAL = "5 seconds"
+WATERMARK_DELAY = "10 minutes"
+
+
+def _start(df: DataFrame, sink: Callable, checkpoint: str, available_now: bool, interval: str, mode: str = "append") -> StreamingQuery:
+    writer = df.writeStream.foreachBatch(sink).outputMode(mode).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
+
+
+def scored_comment_stream(log: DataFrame, model: PipelineModel) -> DataFrame:
+    """Distinct comment messages, parsed, scored and named; event-time watermark declared.
+
+    The watermark bounds the state of stateful steps downstream; the enrichment itself is a
+    stateless stream-static join, so late comments are still enriched and written.
+    """
+    comments = parse_comments(comment_messages(log))
+    return score(model, comments).withWatermark("event_time", WATERMARK_DELAY)
+
+
+def enriched_stream(log: DataFrame, model: PipelineModel, profiles: DataFrame) -> DataFrame:
+    return enriched_rows(profiles, scored_comment_stream(log, model))
+
+
+def start_enrich(log: DataFrame, model: PipelineModel, profiles: DataFrame, table: str, checkpoint: str,
+                 count_log: str | None = None, available_now: bool = False, interval: str = DEFAULT_INTERVAL,
+                 sink: Callable | None = None) -> StreamingQuery:
+    """Enrich streamed comments and append the 14 columns to the enriched-comments table.
+
+    Each batch's row count is logged (and recorded in ``count_log``), empty batches write
+    nothing, a failed write fails the batch, and the checkpoint makes a restart resume after
+    the last committed batch.
+    """
+    sink = sink or BatchTableSink(table, count_log)
+    return _start(enriched_stream(log, model, profiles), sink, checkpoint, available_now, interval)
+
+
+class RefreshingProfilesSink(BatchTableSink):
+    """Enrichment sink that re-reads the users file at every micro-batch, so profile changes
+    written while the stream runs are joined from the next batch on."""
+
+    def __init__(self, table: str, load_profiles: Callable[[SparkSession], DataFrame], count_log: str | None = None):
+        super().__init__(table, count_log)
+        self.load_profiles = load_profiles
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        profiles = self.load_profiles(batch.sparkSession)
+        super().__call__(enriched_rows(profiles, batch), batch_id)
+
+
+def start_enrich_refreshing(log: DataFrame, model: PipelineModel, load_profiles: Callable[[SparkSession], DataFrame],
+                            table: str, checkpoint: str, available_now: bool = False,
+                            interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+    sink = RefreshingProfilesSink(table, load_profiles)
+    return _start(scored_comment_stream(log, model), sink, checkpoint, available_now, interval)
+
+
+def start_classify(log: DataFrame, model: PipelineModel, table: str, checkpoint: str, show_rows: int = 20,
+                   available_now: bool = False, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Score each comment of the topic and print class and probabilities per micro-batch."""
+    comments = parse_comments(comment_messages(log)).select("partition", "offset", "text")
+    scored = score(model, comments).select("partition", "offset", "text", "prediction", "probability")
+    return _start(scored, BatchTableSink(table, show_rows=show_rows), checkpoint, available_now, interval)
+
+
+class LandingSink:
+    """Writes parsed object messages to the landed table and the rest to a quarantine table."""
+
+    def __init__(self, landed: str, quarantine: str):
+        self.landed = landed
+        self.quarantine = quarantine
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            parsed = parse_comments(batch)
+            write_batch(
+                parsed.where("is_object").select(
+                    "partition", "offset", "log_time", "user_id", "platform", "event_time", "text", "post_id", "topic"
+                ),
+                self.landed,
+                batch_id,
+            )
+            write_batch(bad_messages(batch).select("partition", "offset", "raw", "reason"), self.quarantine, batch_id)
+        finally:
+            batch.unpersist()
+
+
+def start_landing(log: DataFrame, landed: str, quarantine: str, checkpoint: str, available_now: bool = False,
+                  interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Land typed comments and quarantine unreadable messages, once each across restarts."""
+    return _start(comment_messages(log), LandingSink(landed, quarantine), checkpoint, available_now, interval)
+
+
+def start_running_topic_counts(log: DataFrame, table: str, checkpoint: str, available_now: bool = False,
+                               interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Live comment counts per payload topic and platform; the whole table is rewritten each
+    batch from the aggregation state kept in the checkpoint."""
+    counts = (
+        parse_comments(comment_messages(log)).where("is_object").groupBy("topic", "platform").agg(F.count("*").alias("n_comments"))
+    )
+
+    def overwrite(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(table)
+
+    return _start(counts, overwrite, checkpoint, available_now, interval, mode="complete")
+
+
+def start_latest_comment_per_author(log: DataFrame, table: str, checkpoint: str, available_now: bool = False,
+                                    interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Upsert each author's most recent comment (greatest event time, then log time, partition,
+    offset). The aggregation emits changed authors per batch; each batch's upserts go to their
+    own folder, and the latest folder per author wins on read (see ``read_latest``)."""
+    comments = parse_comments(comment_messages(log)).where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    latest = comments.groupBy("user_id").agg(
+        F.max(F.struct("event_time", "log_time", "partition", "offset", "text")).alias("c"),
+        F.count("*").alias("n_comments"),
+    ).select("user_id", "c.partition", "c.offset", "c.event_time", "c.text", "c.log_time", "n_comments")
+    return _start(latest, BatchTableSink(table), checkpoint, available_now, interval, mode="update")
+
+
+def read_latest(spark: SparkSession, table: str, key: str, schema) -> DataFrame:
+    """Compact an upsert log: for each key, the row of the highest batch id."""
+    from feelstream.streaming.sinks import read_batches
+
+    rows = read_batches(spark, table, schema, keep_batch_id=True)
+    cols = [c for c in rows.columns if c not in (key, "batch_id")]
+    return rows.groupBy(key).agg(F.max_by(F.struct(*cols), "batch_id").alias("r")).select(key, *[F.col(f"r.`{c}`").alias(c) for c in cols])
+
+
+def start_windowed_emotion_counts(log: DataFrame, model: PipelineModel, table: str, checkpoint: str,
+                                  window: str = "10 minutes", available_now: bool = False,
+                                  interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Final emotion counts per event-time window, emitted once the watermark passes the window."""
+    counts = (
+        scored_comment_stream(log, model)
+        .where(F.col("emotion").isNotNull() & F.col("event_time").isNotNull())
+        .groupBy(F.window("event_time", window).alias("w"), "emotion")
+        .agg(F.count("*").alias("n_comments"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "emotion", "n_comments")
+    )
+    return _start(counts, BatchTableSink(table), checkpoint, available_now, interval)
+
+
+def start_author_sessions(log: DataFrame, table: str, checkpoint: str, gap: str = "30 minutes",
+                          available_now: bool = False, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Activity sessions per author, emitted once closed by the event-time watermark."""
+    comments = (
+        parse_comments(comment_messages(log))
+        .where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+        .withWatermark("event_time", WATERMARK_DELAY)
+    )
+    sessions = (
+        comments.groupBy("user_id", F.session_window("event_time", gap).alias("s"))
+        .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"), F.count("*").alias("n_comments"))
+        .select("user_id", "session_start", "session_end", "n_comments")
+    )
+    return _start(sessions, BatchTableSink(table), checkpoint, available_now, interval)
+
+
+def start_rate_alerts(log: DataFrame, table: str, checkpoint: str, window: str = "5 minutes", threshold: int = 10,
+                      available_now: bool = False, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Per author and event-time window, counts above ``threshold``; a window may be emitted
+    early and updated as more (even very late) comments arrive."""
+    counts = (
+        parse_comments(comment_messages(log))
+        .where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+        .groupBy("user_id", F.window("event_time", window).alias("w"))
+        .agg(F.count("*").alias("n_comments"))
+        .where(F.col("n_comments") > threshold)
+        .select("user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_comments")
+    )
+    return _start(counts, BatchTableSink(table), checkpoint, available_now, interval, mode="update")
+
+
+_DEDUPE_OUT = "partition int, offset long, log_time timestamp, value_text string"
+_DEDUPE_STATE = "last_us long"
+
+
+def _dedupe_resends(delay_us: int):
+    def step(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = pd.concat(list(batches), ignore_index=True)
+        pdf = pdf.sort_values(["log_us", "partition", "offset"], kind="stable")
+        last = state.get[0] if state.exists else None
+        keep = []
+        for us, passthrough in zip(pdf["log_us"].tolist(), pdf["passthrough"].tolist()):
+            if passthrough:
+                keep.append(True)
+                continue
+            keep.append(last is None or us - last > delay_us)
+            last = us if last is None else max(last, us)
+        if last is not None:
+            state.update((int(last),))
+            state.setTimeoutTimestamp(int(last // 1000 + delay_us // 1000 + 1))
+        kept = pdf[keep]
+        yield kept[["partition", "offset", "log_time", "value_text"]]
+
+    return step
+
+
+def start_dedupe_resends(log: DataFrame, table: str, checkpoint: str, delay_seconds: int = 600,
+                         available_now: bool = False, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Drop producer re-sends: a message is dropped when an earlier message (by log time,
+    partition, offset) carried the same non-empty value at most ``delay_seconds`` before it.
+
+    State per value holds one timestamp and expires once the log-time watermark has passed it by
+    the delay. Null and empty values always pass (each is its own group).
+    """
+    msgs = comment_messages(log, copies="log_time")
+    passthrough = F.col("value").isNull() | (F.length("value") == 0)
+    keyed = msgs.select(
+        "partition", "offset", F.col("timestamp").alias("log_time"),
+        F.col("value").cast("string").alias("value_text"),
+        F.unix_micros("timestamp").alias("log_us"),
+        passthrough.alias("passthrough"),
+        # Values are grouped byte for byte; null and empty values each get a group of their own.
+        F.when(~passthrough, F.col("value")).alias("_v"),
+        F.when(passthrough, F.concat_ws(":", "partition", "offset")).alias("_own"),
+    )
+    deduped = keyed.groupBy("_v", "_own").applyInPandasWithState(
+        _dedupe_resends(delay_seconds * 1_000_000), _DEDUPE_OUT, _DEDUPE_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return _start(deduped, BatchTableSink(table), checkpoint, available_now, interval)
+
