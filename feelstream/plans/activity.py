@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feelstream.operators.sessions import gap_sessions
 from feelstream.plans import inputs
+from feelstream.plans.reference_ctes import PARSED_COMMENTS_CTE
 
 
 def comments_per_topic_platform(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +85,42 @@ def comment_length_stats(spark: SparkSession, folder: str) -> DataFrame:
             F.avg(length).alias("avg_len"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the queries above.
+
+TOPIC_PLATFORM_COUNTS_SQL = f"""WITH {PARSED_COMMENTS_CTE}
+SELECT topic, platform, count(*) AS n_comments, count(DISTINCT user_id) AS n_authors
+FROM parsed WHERE is_object GROUP BY topic, platform"""
+
+HOURLY_TOPIC_COUNTS_SQL = f"""WITH {PARSED_COMMENTS_CTE}
+SELECT date_trunc('hour', event_time) AS window_start, date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
+       topic, count(*) AS n_comments
+FROM parsed WHERE event_time IS NOT NULL GROUP BY ALL"""
+
+DAILY_AUTHORS_SQL = f"""WITH {PARSED_COMMENTS_CTE}
+SELECT CAST(event_time AS DATE) AS day, count(*) AS n_comments, count(DISTINCT user_id) AS n_authors
+FROM parsed WHERE event_time IS NOT NULL GROUP BY ALL"""
+
+TOP_AUTHORS_SQL = f"""WITH {PARSED_COMMENTS_CTE},
+objc AS (SELECT * FROM parsed WHERE is_object),
+c AS (SELECT user_id, count(*) AS n_comments FROM objc WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT CAST(row_number() OVER (ORDER BY n_comments DESC, user_id) AS INT) AS rank, user_id, n_comments,
+       n_comments / (SELECT count(*) FROM objc) AS share
+FROM c ORDER BY n_comments DESC, user_id LIMIT 10"""
+
+GAP_SESSIONS_SQL = f"""WITH {PARSED_COMMENTS_CTE},
+c AS (SELECT user_id, event_time FROM parsed WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+f AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL OR event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE
+                     THEN 1 ELSE 0 END AS new_session
+      FROM c WINDOW w AS (PARTITION BY user_id ORDER BY event_time)),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY user_id ORDER BY event_time, new_session DESC
+                                         ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS n_comments
+FROM s GROUP BY user_id, sid"""
+
+TEXT_LENGTH_STATS_SQL = f"""WITH {PARSED_COMMENTS_CTE}
+SELECT platform, count(*) AS n_comments, count(*) FILTER (WHERE text IS NULL) AS n_null_text,
+  count(*) FILTER (WHERE regexp_full_match(text, '[ \\t\\n\\x0B\\f\\r]*')) AS n_blank_text,
+  CAST(min(length(text)) AS INT) AS min_len, CAST(max(length(text)) AS INT) AS max_len, avg(length(text)) AS avg_len
+FROM parsed WHERE is_object GROUP BY platform"""

@@ -89,3 +89,18 @@ def top_terms_per_emotion(spark: SparkSession, folder: str, k: int = 20, spread:
 def corpus_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Document frequency and inverse document frequency of every term bucket."""
     return document_frequency(training_rows(inputs.corpus(spark, folder)))
+
+
+# Reference SQL (DuckDB) for the queries above.
+TRAINING_ROWS_SQL = "SELECT text, label FROM emotion_corpus WHERE text IS NOT NULL AND label IN (0, 1, 2, 3, 4, 5)"
+
+CORPUS_REJECTS_SQL = """SELECT text, label, CASE WHEN text IS NULL THEN 'null_text' WHEN label IS NULL THEN 'null_label'
+  ELSE 'label_out_of_range' END AS reason
+FROM emotion_corpus WHERE text IS NULL OR label IS NULL OR label NOT IN (0, 1, 2, 3, 4, 5)"""
+
+LABEL_NAMES_SQL = """SELECT label, CASE label WHEN 0 THEN 'sadness' WHEN 1 THEN 'joy' WHEN 2 THEN 'love' WHEN 3 THEN 'anger'
+  WHEN 4 THEN 'fear' WHEN 5 THEN 'surprise' END AS emotion, count(*) AS n_rows FROM emotion_corpus GROUP BY label"""
+
+CONFLICTING_LABELS_SQL = f"""WITH t AS ({TRAINING_ROWS_SQL}), c AS (SELECT text, label, count(*) AS n FROM t GROUP BY ALL)
+SELECT text, CAST(sum(n) AS BIGINT) AS n_rows, list_sort(list(label)) AS labels, arg_max(label, (n, -label)) AS majority_label
+FROM c GROUP BY text HAVING count(*) >= 2"""

@@ -10,6 +10,7 @@ from feelstream.operators import profiles as ops
 from feelstream.operators.enrich import join_users
 from feelstream.plans import inputs
 from feelstream.schemas import PROFILE_FIELDS
+from feelstream.plans.reference_ctes import PARSED_COMMENTS_CTE, TYPED_PROFILES_CTE, profile_date_sql
 
 
 def load_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,3 +138,75 @@ def author_first_last_comment(spark: SparkSession, folder: str) -> DataFrame:
         "comment_user_id", "first_comment", "last_comment", "n_comments",
         F.datediff(inputs.utc_date(F.col("first_comment")), reg).cast("int").alias("days_since_registration"),
     )
+
+
+# Reference SQL (DuckDB) for the queries above.
+
+TYPED_PROFILES_SQL = f"WITH {TYPED_PROFILES_CTE} SELECT * FROM typed_profiles"
+
+PROFILE_PROBLEMS_SQL = f"""
+WITH r AS (SELECT *, count(*) FILTER (WHERE User_id IS NOT NULL) OVER (PARTITION BY User_id) AS n FROM user_profiles),
+bad AS (SELECT *,
+  (Birthday IS NOT NULL AND Birthday <> '' AND {profile_date_sql("Birthday")} IS NULL) AS bad_b,
+  (Registration_date IS NOT NULL AND Registration_date <> '' AND {profile_date_sql("Registration_date")} IS NULL) AS bad_r
+  FROM r)
+SELECT User_id, 'bad_id' AS problem FROM bad WHERE User_id IS NULL OR NOT regexp_full_match(User_id, '[0-9]+')
+UNION ALL SELECT User_id, 'repeated_id' FROM bad WHERE User_id IS NOT NULL AND n >= 2
+UNION ALL SELECT User_id, 'bad_birthday' FROM bad WHERE bad_b
+UNION ALL SELECT User_id, 'bad_registration' FROM bad WHERE bad_r
+UNION ALL SELECT User_id, 'missing_field' FROM bad
+  WHERE coalesce(Name, '') = '' OR coalesce(Email, '') = '' OR coalesce(Gender, '') = '' OR coalesce(Birthday, '') = ''
+     OR coalesce(Location, '') = '' OR coalesce(Phone_number, '') = '' OR coalesce(Registration_date, '') = ''"""
+
+JOINED_COMMENTS_SQL = f"""WITH {PARSED_COMMENTS_CTE}, {TYPED_PROFILES_CTE}
+SELECT c."partition", c."offset", p.Name, p.Email, p.Gender, p.Birthday, p.Location, p.Phone_number, p.Registration_date,
+       c.user_id AS comment_user_id, c.platform, c.event_time, c.text, c.post_id, c.topic
+FROM parsed c JOIN typed_profiles p ON p.User_id = c.user_id"""
+
+COMMENTS_WITHOUT_PROFILE_SQL = f"""WITH {PARSED_COMMENTS_CTE}
+SELECT "partition", "offset", user_id, CASE WHEN user_id IS NULL THEN 'null_user' ELSE 'unknown_user' END AS reason
+FROM parsed c WHERE is_object AND NOT EXISTS (SELECT 1 FROM user_profiles p WHERE p.User_id = c.user_id)"""
+
+PROFILES_WITHOUT_COMMENTS_SQL = f"""WITH {PARSED_COMMENTS_CTE}
+SELECT User_id, count(*) AS n_profile_rows FROM user_profiles p
+WHERE User_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM parsed c WHERE c.user_id = p.User_id)
+GROUP BY User_id"""
+
+JOIN_FANOUT_SQL = f"""WITH {PARSED_COMMENTS_CTE}, {TYPED_PROFILES_CTE},
+ids AS (SELECT User_id, count(*) AS n_matches,
+          count(DISTINCT (User_id, Name, Email, Gender, Birthday, Location, Phone_number, Registration_date)) AS n_distinct_profiles
+        FROM typed_profiles WHERE User_id IS NOT NULL GROUP BY User_id HAVING count(*) >= 2)
+SELECT c."partition", c."offset", c.user_id, n_matches, n_distinct_profiles FROM parsed c JOIN ids ON ids.User_id = c.user_id"""
+
+ID_VARIANTS_SQL = f"""WITH {PARSED_COMMENTS_CTE},
+unknown AS (SELECT * FROM parsed c WHERE is_object AND user_id IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM user_profiles p WHERE p.User_id = c.user_id)),
+canon AS (SELECT DISTINCT User_id AS candidate FROM user_profiles WHERE User_id IS NOT NULL)
+SELECT u."partition", u."offset", u.user_id, candidate FROM unknown u JOIN canon
+  ON regexp_replace(regexp_replace(u.user_id, '^[ \\t]+|[ \\t]+$', '', 'g'), '^0+(.)', '\\1')
+   = regexp_replace(regexp_replace(candidate, '^[ \\t]+|[ \\t]+$', '', 'g'), '^0+(.)', '\\1')"""
+
+LOCATION_ACTIVITY_SQL = f"""WITH j AS ({JOINED_COMMENTS_SQL})
+SELECT Location, count(*) AS n_rows, count(DISTINCT ("partition", "offset")) AS n_comments,
+       count(DISTINCT comment_user_id) AS n_authors FROM j GROUP BY Location"""
+
+AGE_GENDER_ACTIVITY_SQL = f"""WITH j AS ({JOINED_COMMENTS_SQL}),
+a AS (SELECT *, CAST(event_time AS DATE) AS d FROM j),
+b AS (SELECT *, year(d) - year(Birthday) - CASE WHEN (month(d), day(d)) >= (month(Birthday), day(Birthday)) THEN 0 ELSE 1 END AS age FROM a)
+SELECT Gender, CASE WHEN age IS NULL OR age < 0 THEN NULL WHEN age < 18 THEN 'under_18' WHEN age < 25 THEN '18_24'
+  WHEN age < 35 THEN '25_34' WHEN age < 45 THEN '35_44' WHEN age < 55 THEN '45_54' ELSE '55_plus' END AS age_band,
+  count(*) AS n_rows, count(DISTINCT comment_user_id) AS n_authors
+FROM b GROUP BY ALL"""
+
+COHORT_ACTIVITY_SQL = f"""WITH {PARSED_COMMENTS_CTE}, {TYPED_PROFILES_CTE},
+per AS (SELECT user_id, count(*) AS n FROM parsed WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT CAST(year(Registration_date) AS INT) AS cohort, count(*) AS n_profiles,
+       count(DISTINCT CASE WHEN n IS NOT NULL THEN p.User_id END) AS n_active, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_comments
+FROM typed_profiles p LEFT JOIN per ON per.user_id = p.User_id GROUP BY ALL"""
+
+FIRST_LAST_COMMENT_SQL = f"""WITH j AS ({JOINED_COMMENTS_SQL})
+SELECT comment_user_id, min(event_time) AS first_comment, max(event_time) AS last_comment,
+  count(DISTINCT ("partition", "offset")) AS n_comments,
+  CASE WHEN count(*) FILTER (WHERE Registration_date IS NULL) = 0 AND min(Registration_date) = max(Registration_date)
+       THEN CAST(CAST(min(event_time) AS DATE) - min(Registration_date) AS INT) END AS days_since_registration
+FROM j WHERE event_time IS NOT NULL GROUP BY comment_user_id"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feelstream.operators.classifier import training_rows
 from feelstream.operators.features import document_frequency, hashing_tf_rows, tf_idf_rows, token_rows
 from feelstream.plans import inputs
+from feelstream.plans.reference_ctes import PARSED_COMMENTS_CTE
 
 KEYS = ["partition", "offset"]
 
@@ -33,3 +34,12 @@ def tf_idf_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each comment's hashed term counts weighted by the corpus-fitted inverse document frequency."""
     idf = document_frequency(training_rows(inputs.corpus(spark, folder)))
     return tf_idf_rows(hashing_tf(spark, folder), idf).select("partition", "offset", "bucket", "weight")
+
+
+# Reference SQL (DuckDB) for the queries above.
+
+TOKENS_SQL = f"""WITH {PARSED_COMMENTS_CTE},
+pieces AS (SELECT "partition", "offset",
+  list_filter(string_split_regex(lower(text), '[ \\t\\n\\x0B\\f\\r]+'), lambda x: x <> '') AS toks FROM parsed WHERE text IS NOT NULL)
+SELECT "partition", "offset", CAST(i - 1 AS INT) AS position, toks[i] AS token
+FROM (SELECT *, unnest(generate_series(1, len(toks))) AS i FROM pieces)"""
