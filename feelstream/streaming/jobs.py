@@ -147,7 +147,7 @@ def read_latest(spark: SparkSession, table: str, key: str, schema) -> DataFrame:
     """Compact an upsert log: for each key, the row of the highest batch id."""
     from feelstream.streaming.sinks import read_batches
 
-    rows = read_batches(spark, table, schema, keep_batch_id=True)
+    rows = read_batches(spark, table, schema, keep_batch_id=True)  # schema: StructType or DDL
     cols = [c for c in rows.columns if c not in (key, "batch_id")]
     return rows.groupBy(key).agg(F.max_by(F.struct(*cols), "batch_id").alias("r")).select(key, *[F.col(f"r.`{c}`").alias(c) for c in cols])
 

@@ -55,7 +55,7 @@ def count_rows_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     _, model = inputs.model(spark, folder)
     _run(jobs.start_enrich(_log_stream(spark, folder), model, inputs.profiles(spark, folder), run.table, run.checkpoint,
                            count_log=run.count_log, available_now=True))
-    return read_batches(spark, run.count_log, StructType.fromDDL("batch_id bigint, row_count bigint"), keep_batch_id=True).select(
+    return read_batches(spark, run.count_log, ("batch_id bigint, row_count bigint"), keep_batch_id=True).select(
         F.col("batch_id").cast("bigint"), F.col("row_count").cast("bigint")
     )
 
@@ -74,12 +74,10 @@ def classify_comment_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = StreamRun(spark, "classify")
     _, model = inputs.model(spark, folder)
     _run(jobs.start_classify(_log_stream(spark, folder), model, run.table, run.checkpoint, show_rows=0, available_now=True))
-    return read_batches(spark, run.table, StructType.fromDDL(
-        "partition int, offset bigint, text string, prediction double, probability array<double>"))
+    return read_batches(spark, run.table, ("partition int, offset bigint, text string, prediction double, probability array<double>"))
 
 
-LANDED = StructType.fromDDL(
-    "partition int, offset bigint, log_time timestamp, user_id string, platform string, event_time timestamp, "
+LANDED = ("partition int, offset bigint, log_time timestamp, user_id string, platform string, event_time timestamp, "
     "text string, post_id string, topic string"
 )
 
@@ -95,7 +93,7 @@ def dedupe_resent_comments(spark: SparkSession, folder: str) -> DataFrame:
     """The comment stream with producer re-sends within ten minutes dropped."""
     run = StreamRun(spark, "dedupe")
     _run(jobs.start_dedupe_resends(_log_stream(spark, folder), run.table, run.checkpoint, available_now=True))
-    return read_batches(spark, run.table, StructType.fromDDL("partition int, offset bigint, log_time timestamp, value_text string"))
+    return read_batches(spark, run.table, ("partition int, offset bigint, log_time timestamp, value_text string"))
 
 
 def stream_running_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,8 +103,7 @@ def stream_running_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(run.table).select("topic", "platform", "n_comments")
 
 
-LATEST = StructType.fromDDL(
-    "user_id string, partition int, offset bigint, event_time timestamp, text string, log_time timestamp, n_comments bigint"
+LATEST = ("user_id string, partition int, offset bigint, event_time timestamp, text string, log_time timestamp, n_comments bigint"
 )
 
 
@@ -124,19 +121,17 @@ def stream_windowed_emotion_counts(spark: SparkSession, folder: str) -> DataFram
     run = StreamRun(spark, "emotion_windows")
     _, model = inputs.model(spark, folder)
     _run(jobs.start_windowed_emotion_counts(_log_stream(spark, folder), model, run.table, run.checkpoint, available_now=True))
-    return read_batches(spark, run.table, StructType.fromDDL(
-        "window_start timestamp, window_end timestamp, emotion string, n_comments bigint"))
+    return read_batches(spark, run.table, ("window_start timestamp, window_end timestamp, emotion string, n_comments bigint"))
 
 
 def stream_author_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Finished thirty-minute-gap sessions per author, emitted once closed."""
     run = StreamRun(spark, "sessions")
     _run(jobs.start_author_sessions(_log_stream(spark, folder), run.table, run.checkpoint, available_now=True))
-    return read_batches(spark, run.table, StructType.fromDDL(
-        "user_id string, session_start timestamp, session_end timestamp, n_comments bigint"))
+    return read_batches(spark, run.table, ("user_id string, session_start timestamp, session_end timestamp, n_comments bigint"))
 
 
-ALERTS = StructType.fromDDL("user_id string, window_start timestamp, window_end timestamp, n_comments bigint")
+ALERTS = ("user_id string, window_start timestamp, window_end timestamp, n_comments bigint")
 
 
 def stream_comment_rate_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,8 +34,13 @@ def record_batch_count(spark: SparkSession, log_table: str, batch_id: int, row_c
     )
 
 
-def read_batches(spark: SparkSession, table: str, schema: StructType, keep_batch_id: bool = False) -> DataFrame:
-    """All batch folders of a table as one DataFrame (empty with ``schema`` if none exist yet)."""
+def read_batches(spark: SparkSession, table: str, schema: StructType | str, keep_batch_id: bool = False) -> DataFrame:
+    """All batch folders of a table as one DataFrame (empty with ``schema`` if none exist yet).
+
+    ``schema`` is a StructType or a DDL string.
+    """
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     try:
         df = spark.read.option("basePath", table).parquet(f"{table.rstrip('/')}/batch_id=*")
     except AnalysisException:
