@@ -10,17 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from feelstream.operators.classifier import score
 from feelstream.operators.enrich import enriched_rows
 from feelstream.operators.messages import bad_messages, comment_messages, parse_comments
-from feelstream.streaming.sinks import BatchTableSink, write_batch
+from feelstream.operators.resends import STATE_DDL, keep_first_sends
+from feelstream.streaming.sinks import BatchTableSink, batch_folder, write_batch
 
 DEFAULT_INTERVAL = "5 seconds"
 WATERMARK_DELAY = "10 minutes"
@@ -197,32 +196,24 @@ def start_rate_alerts(log: DataFrame, table: str, checkpoint: str, window: str =
     return _start(counts, BatchTableSink(table), checkpoint, available_now, interval, mode="update")
 
 
-_DEDUPE_OUT = "partition int, offset long, log_time timestamp, value_text string"
-_DEDUPE_STATE = "last_us long"
+class ResendDedupeSink:
+    """foreachBatch step of the re-send filter. The recent-values state of batch N is written
+    next to the output as ``state/batch_id=N`` and read back by batch N + 1, so a replayed
+    batch recomputes exactly the same rows and state."""
 
+    def __init__(self, table: str, state_root: str, delay_seconds: int):
+        self.table = table
+        self.state_root = state_root
+        self.delay_seconds = delay_seconds
 
-def _dedupe_resends(delay_us: int):
-    def step(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["log_us", "partition", "offset"], kind="stable")
-        last = state.get[0] if state.exists else None
-        keep = []
-        for us, passthrough in zip(pdf["log_us"].tolist(), pdf["passthrough"].tolist()):
-            if passthrough:
-                keep.append(True)
-                continue
-            keep.append(last is None or us - last > delay_us)
-            last = us if last is None else max(last, us)
-        if last is not None:
-            state.update((int(last),))
-            state.setTimeoutTimestamp(int(last // 1000 + delay_us // 1000 + 1))
-        kept = pdf[keep]
-        yield kept[["partition", "offset", "log_time", "value_text"]]
-
-    return step
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prior = None
+        if batch_id > 0:
+            prior = spark.read.schema(STATE_DDL).parquet(batch_folder(self.state_root, batch_id - 1))
+        kept, state = keep_first_sends(batch.dropDuplicates(["partition", "offset"]), self.delay_seconds, prior)
+        write_batch(state, self.state_root, batch_id)
+        write_batch(kept, self.table, batch_id)
 
 
 def start_dedupe_resends(log: DataFrame, table: str, checkpoint: str, delay_seconds: int = 600,
@@ -230,22 +221,11 @@ def start_dedupe_resends(log: DataFrame, table: str, checkpoint: str, delay_seco
     """Drop producer re-sends: a message is dropped when an earlier message (by log time,
     partition, offset) carried the same non-empty value at most ``delay_seconds`` before it.
 
-    State per value holds one timestamp and expires once the log-time watermark has passed it by
-    the delay. Null and empty values always pass (each is its own group).
+    Exported copies are collapsed under a log-time watermark of the same delay; the re-send
+    state holds only values seen within the delay of the newest message (see
+    ``operators.resends``). Null and empty values always pass.
     """
     msgs = comment_messages(log, copies="log_time")
-    passthrough = F.col("value").isNull() | (F.length("value") == 0)
-    keyed = msgs.select(
-        "partition", "offset", F.col("timestamp").alias("log_time"),
-        F.col("value").cast("string").alias("value_text"),
-        F.unix_micros("timestamp").alias("log_us"),
-        passthrough.alias("passthrough"),
-        # Values are grouped byte for byte; null and empty values each get a group of their own.
-        F.when(~passthrough, F.col("value")).alias("_v"),
-        F.when(passthrough, F.concat_ws(":", "partition", "offset")).alias("_own"),
-    )
-    deduped = keyed.groupBy("_v", "_own").applyInPandasWithState(
-        _dedupe_resends(delay_seconds * 1_000_000), _DEDUPE_OUT, _DEDUPE_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return _start(deduped, BatchTableSink(table), checkpoint, available_now, interval)
+    sink = ResendDedupeSink(table, f"{checkpoint}/resend_state", delay_seconds)
+    return _start(msgs, sink, checkpoint, available_now, interval)
 

@@ -78,3 +78,30 @@ def test_dedupe_profiles_takes_fields_from_one_row(spark):
     assert set(out) == {"1", "2"} and out["1"].n_rows == 3 and out["2"].n_rows == 1
     one = out["1"]
     assert (one.Location, one.Registration_date) in {("L1", None), ("L2", dt.date(2020, 1, 1))}
+
+
+def _resend_rows(spark, rows):
+    return spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, value binary")
+
+
+def test_resends_chain_and_split_batches(spark):
+    from feelstream.operators.resends import keep_first_sends
+
+    t = dt.datetime(2024, 3, 1)
+    m = dt.timedelta(minutes=1)
+    # Made-up payloads: "a" re-sent every 8 minutes (a chain), "b" re-sent after 25 minutes,
+    # "c" re-sent at exactly 10 minutes, plus null and empty values.
+    rows = [
+        (0, 0, t, b"a"), (0, 1, t + 8 * m, b"a"), (1, 0, t + 16 * m, b"a"),
+        (0, 2, t, b"b"), (1, 1, t + 25 * m, b"b"),
+        (0, 3, t + 2 * m, b"c"), (1, 2, t + 12 * m, b"c"),
+        (0, 4, t, None), (0, 5, t, b""), (1, 3, t + m, None),
+    ]
+    kept, _ = keep_first_sends(_resend_rows(spark, rows))
+    expected = {(0, 0), (0, 2), (1, 1), (0, 3), (0, 4), (0, 5), (1, 3)}
+    assert {(r.partition, r.offset) for r in kept.collect()} == expected
+    first = [r for r in rows if r[2] < t + 10 * m]
+    second = [r for r in rows if r[2] >= t + 10 * m]
+    k1, state = keep_first_sends(_resend_rows(spark, first))
+    k2, _ = keep_first_sends(_resend_rows(spark, second), prior_state=state)
+    assert {(r.partition, r.offset) for r in k1.collect() + k2.collect()} == expected
