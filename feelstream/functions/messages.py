@@ -7,21 +7,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StringType, StructField, StructType
+
 from feelstream.schemas import COMMENT_PAYLOAD_SCHEMA
 
-# JSON reader options: strict JSON (no single quotes, no leading zeros, no NaN literals).
+# JSON reader options: strict JSON (no single quotes, no leading zeros, no NaN literals). Values
+# that are not one JSON object (arrays, scalars, JSON null, broken text) are flagged in the
+# corrupt-record field, so one parse both validates and extracts.
+CORRUPT_FIELD = "_corrupt_value"
 JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNumericLeadingZeros": "false",
     "allowNonNumericNumbers": "false",
     "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_FIELD,
 }
 
 # Payload event time: y-M-d, optional H:m:s[.fraction] after a blank or 'T', optional zone.
-_EVENT_TIME_RE = (
-    r"^(\d{4}-\d{1,2}-\d{1,2})"
-    r"(?:[ T](\d{1,2}:\d{1,2}:\d{1,2}(?:\.\d{1,9})?)([Zz]|[+-]\d{2}:?\d{2})?)?$"
-)
+_EVENT_TIME_RE = r"^\d{4}-\d{1,2}-\d{1,2}(?:[ T]\d{1,2}:\d{1,2}:\d{1,2}(?:\.\d{1,9})?(?:[Zz]|[+-]\d{2}:?\d{2})?)?$"
+_DATE_ONLY_RE = r"^(\d{4}-\d{1,2}-\d{1,2})$"
+_NO_ZONE_RE = r"^(\d{4}-\d{1,2}-\d{1,2}[ T]\d{1,2}:\d{1,2}:\d{1,2}(?:\.\d{1,9})?)$"
 
 
 def decode_value(value: Column) -> Column:
@@ -50,15 +55,24 @@ def json_kind(value: Column) -> Column:
     )
 
 
+def payload_struct(value: Column, schema=COMMENT_PAYLOAD_SCHEMA) -> Column:
+    """One strict JSON parse of the value: the payload fields plus the corrupt-record flag field.
+
+    The struct is null for null, empty or blank values; the flag is set for anything that is not
+    one JSON object."""
+    with_flag = StructType(list(schema.fields) + [StructField(CORRUPT_FIELD, StringType())])
+    return F.from_json(decode_value(value), with_flag, JSON_OPTIONS)
+
+
+def object_flag(value: Column, parsed: Column) -> Column:
+    """True when the bytes are valid UTF-8 holding exactly one JSON object (``parsed`` is the
+    ``payload_struct`` of the same value)."""
+    return F.coalesce(F.is_valid_utf8(value) & parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull(), F.lit(False))
+
+
 def is_json_object(value: Column) -> Column:
     """True when the bytes are valid UTF-8 holding exactly one JSON object."""
-    text = decode_value(value)
-    return F.coalesce(
-        F.is_valid_utf8(value)
-        & text.rlike(r"^[ \t\r\n]*\{")
-        & json_variant(text).isNotNull(),
-        F.lit(False),
-    )
+    return object_flag(value, payload_struct(value))
 
 
 def payload_fields(value: Column, schema=COMMENT_PAYLOAD_SCHEMA) -> Column:
@@ -67,24 +81,20 @@ def payload_fields(value: Column, schema=COMMENT_PAYLOAD_SCHEMA) -> Column:
     Strings keep their content with escapes resolved, numbers their literal, nested values their
     JSON text; missing keys give null and extra keys are ignored.
     """
-    return F.when(is_json_object(value), F.from_json(decode_value(value), schema, JSON_OPTIONS))
+    parsed = payload_struct(value, schema)
+    return F.when(object_flag(value, parsed), parsed)
 
 
 def parse_event_time(text: Column) -> Column:
     """Payload time as a UTC timestamp, whatever the session time zone; null when unreadable.
 
     Accepts y-M-d with an optional H:m:s time (optional fraction, after a blank or 'T') and an
-    optional zone offset; impossible dates and any other layout give null.
+    optional zone offset; impossible dates and any other layout give null. Text without a zone
+    is read as UTC by appending one before the cast.
     """
-    date = F.regexp_extract(text, _EVENT_TIME_RE, 1)
-    time = F.regexp_extract(text, _EVENT_TIME_RE, 2)
-    zone = F.regexp_extract(text, _EVENT_TIME_RE, 3)
-    zone = F.when(zone.isin("", "Z", "z"), F.lit("+00:00")).otherwise(
-        F.regexp_replace(zone, r"^([+-]\d{2}):?(\d{2})$", "$1:$2")
-    )
-    time = F.when(time == "", F.lit("00:00:00")).otherwise(time)
-    normal = F.concat(date, F.lit(" "), time, zone)
-    return F.when(date != "", normal.try_cast("timestamp"))
+    with_time = F.regexp_replace(text, _DATE_ONLY_RE, "$1 00:00:00")
+    with_zone = F.regexp_replace(with_time, _NO_ZONE_RE, "$1Z")
+    return F.when(text.rlike(_EVENT_TIME_RE), with_zone.try_cast("timestamp"))
 
 
 def format_event_time(ts: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feelstream.functions.messages import decode_value, is_json_object, json_kind, parse_event_time, payload_fields
+from feelstream.functions.messages import decode_value, json_kind, object_flag, parse_event_time, payload_struct
 from feelstream.schemas import COMMENT_FIELDS, COMMENT_TOPIC
 
 
@@ -27,7 +27,12 @@ def distinct_messages(log: DataFrame, keys=("partition", "offset"), copies: str
     * ``"none"``: no de-duplication, for sources whose keys are unique (a Kafka topic).
     """
     if not log.isStreaming:
-        return log.dropDuplicates(list(keys))
+        # Copies are identical in every column, so a distinct over the envelope columns is the
+        # same as one row per key; it plans as a hash aggregate (a key-only dropDuplicates keeps
+        # the wide value in a first() buffer and falls back to sort-based aggregation). Copies
+        # are rare, so a map-side combine would not shrink the shuffle: hash-partition on the
+        # key first and de-duplicate after the exchange.
+        return log.repartition(*keys).distinct()
     if copies == "none":
         return log
     if copies == "log_time":
@@ -36,6 +41,7 @@ def distinct_messages(log: DataFrame, keys=("partition", "offset"), copies: str
 
 
 def comment_messages(log: DataFrame, topic: str = COMMENT_TOPIC, copies: str = "exact") -> DataFrame:
+    # Filter before de-duplicating, so the topic predicate reaches the scan.
     """Distinct messages of the comment topic."""
     return distinct_messages(filter_topic(log.select("topic", "partition", "offset", "timestamp", "value"), topic), copies=copies)
 
@@ -46,20 +52,17 @@ def parse_comments(messages: DataFrame) -> DataFrame:
     Output: partition, offset, log_time, is_object, user_id, platform, timestamp (text),
     event_time, text, post_id, topic. Values that are not one JSON object give null fields.
     """
+    parsed = messages.select(
+        "partition", "offset", F.col("timestamp").alias("log_time"), "value", payload_struct(F.col("value")).alias("p")
+    )
+    is_object = object_flag(F.col("value"), F.col("p"))
     return (
-        messages.select(
-            "partition",
-            "offset",
-            F.col("timestamp").alias("log_time"),
-            is_json_object(F.col("value")).alias("is_object"),
-            payload_fields(F.col("value")).alias("p"),
-        )
-        .select(
+        parsed.select(
             "partition",
             "offset",
             "log_time",
-            "is_object",
-            *[F.col(f"p.{f}").alias(f) for f in COMMENT_FIELDS],
+            is_object.alias("is_object"),
+            *[F.when(is_object, F.col(f"p.{f}")).alias(f) for f in COMMENT_FIELDS],
         )
         .withColumn("event_time", parse_event_time(F.col("timestamp")))
     )
