@@ -30,7 +30,7 @@ MODEL_TEXT = "model_text"
 
 @dataclass(frozen=True)
 class ClassifierSettings:
-    """Model settings; the defaults are those of the original training job."""
+    """Model settings; the defaults are the standard training settings of the emotion model."""
 
     num_features: int = 10000
     reg_param: float = 0.3
