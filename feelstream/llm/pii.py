@@ -138,6 +138,7 @@ def revealing_terms(
     shared = (
         held.select(*entity, "content", row.alias("row"), F.explode("near").alias("term"))
         .where("length(term) > 2 and not term rlike '^[0-9]+$'")
+        .where(~F.col("term").isin(TERM, *(k.kind for k in IDENTIFIERS)))  # name a kind, not a person
         .groupBy(*entity, "term")
         .agg(F.count_distinct("content").alias("contexts"), F.count_distinct("row").alias("both"))
         .where(F.col("contexts") >= min_contexts)
@@ -208,10 +209,10 @@ def sanitized(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
     told = terms.select(F.col("doc_id"), F.col("text_hash"), _terms_pattern().alias("pattern"))
     columns = [F.col(f"d.`{c}`") for c in docs.columns]
     rows = docs.withColumn("text_hash", F.xxhash64("text")).alias("d").join(told.alias("t"), same_row("d", "t"), "left")
-    text = F.when(F.col("pattern").isNull(), F.col("d.text")).otherwise(
-        F.regexp_replace("d.text", F.col("pattern"), F.lit("[" + TERM.upper() + "]"))
-    )
-    rows = rows.select(*(text.alias(c) if c == "text" else columns[k] for k, c in enumerate(docs.columns)))
+    rows = rows.select(*columns, F.col("pattern").alias("\0pattern"))
     for kind in IDENTIFIERS:
         rows = rows.withColumn("\0found", _found(F.col("text"), kind)).withColumn("text", _masked(kind))
+    # Terms come last: an identifier may hold one, and must still be found.
+    removed = F.regexp_replace("text", F.col("\0pattern"), F.lit(f"[{TERM.upper()}]"))
+    rows = rows.withColumn("text", F.when(F.col("\0pattern").isNull(), F.col("text")).otherwise(removed))
     return rows.select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -78,8 +78,9 @@ def _ending_at(span: Column, end: Column) -> Column:
 
 def replaced(text: Column, pattern: str, matches: Column, becomes: Callable[[Column], Column]) -> Column:
     """``text`` with each of its ``matches`` of ``pattern`` turned into ``becomes(match)``."""
+    # The gap after the last match has no match of its own.
     pieces = F.zip_with(
-        F.split(text, pattern, -1), matches, lambda gap, m: F.concat(gap, F.coalesce(becomes(m), F.lit("")))
+        F.split(text, pattern, -1), matches, lambda gap, m: F.when(m.isNull(), gap).otherwise(F.concat(gap, becomes(m)))
     )
     return F.when(F.size(matches) > 0, F.array_join(pieces, "")).otherwise(text)
 
