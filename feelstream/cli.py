@@ -5,7 +5,8 @@
     python -m feelstream.cli classify --brokers B --topic T --model M --table OUT --checkpoint C
     python -m feelstream.cli land --brokers B --topic T --table OUT --quarantine Q --checkpoint C
 
-``--files DIR`` replaces ``--brokers/--topic`` with a folder of exported envelope files.
+``--files DIR`` replaces ``--brokers`` with a folder of exported envelope files; ``--topic`` still
+selects their messages.
 ``--jdbc-url`` (with ``--jdbc-user``/``--jdbc-password``) appends enriched rows to a JDBC table
 named by ``--table`` instead of writing a file table.
 """
@@ -31,6 +32,11 @@ def _source(spark, args):
                         max_offsets_per_trigger=args.max_offsets)
 
 
+def _messages(args) -> dict[str, str]:
+    """Which messages the jobs take; only exported files can hold copies of a message."""
+    return {"topic": args.topic, "copies": "exact" if args.files else "none"}
+
+
 def train(args) -> None:
     spark = build_session(app_name="feelstream-train")
     corpus = read_corpus(spark, args.corpus, fmt=args.format)
@@ -50,21 +56,21 @@ def enrich(args) -> None:
             props["driver"] = args.jdbc_driver
         sink = JdbcAppendSink(args.jdbc_url, args.table, props, count_log=args.count_log)
     q = jobs.start_enrich(_source(spark, args), model, profiles, args.table, args.checkpoint, count_log=args.count_log,
-                          available_now=args.available_now, interval=args.interval, sink=sink)
+                          available_now=args.available_now, interval=args.interval, **_messages(args), sink=sink)
     q.awaitTermination()
 
 
 def classify(args) -> None:
     spark = build_session(app_name="feelstream-classify")
     q = jobs.start_classify(_source(spark, args), load_model(args.model), args.table, args.checkpoint,
-                            available_now=args.available_now, interval=args.interval)
+                            available_now=args.available_now, interval=args.interval, **_messages(args))
     q.awaitTermination()
 
 
 def land(args) -> None:
     spark = build_session(app_name="feelstream-land")
     q = jobs.start_landing(_source(spark, args), args.table, args.quarantine, args.checkpoint,
-                           available_now=args.available_now, interval=args.interval)
+                           available_now=args.available_now, interval=args.interval, **_messages(args))
     q.awaitTermination()
 
 

@@ -24,9 +24,9 @@ JSON_OPTIONS = {
 }
 
 # Payload event time: y-M-d, optional H:m:s[.fraction] after a blank or 'T', optional zone.
-_EVENT_TIME_RE = r"^\d{4}-\d{1,2}-\d{1,2}(?:[ T]\d{1,2}:\d{1,2}:\d{1,2}(?:\.\d{1,9})?(?:[Zz]|[+-]\d{2}:?\d{2})?)?$"
-_DATE_ONLY_RE = r"^(\d{4}-\d{1,2}-\d{1,2})$"
-_NO_ZONE_RE = r"^(\d{4}-\d{1,2}-\d{1,2}[ T]\d{1,2}:\d{1,2}:\d{1,2}(?:\.\d{1,9})?)$"
+_EVENT_TIME_RE = r"^\d{4}-\d{1,2}-\d{1,2}(?:[ T]\d{1,2}:\d{1,2}:\d{1,2}(?:\.\d{1,9})?(?:[Zz]|[+-]\d{2}:?\d{2})?)?\z"
+_DATE_ONLY_RE = r"^(\d{4}-\d{1,2}-\d{1,2})\z"
+_NO_ZONE_RE = r"^(\d{4}-\d{1,2}-\d{1,2}[ T]\d{1,2}:\d{1,2}:\d{1,2}(?:\.\d{1,9})?)\z"
 
 
 def decode_value(value: Column) -> Column:
@@ -39,13 +39,18 @@ def json_variant(value_text: Column) -> Column:
     return F.try_parse_json(value_text)
 
 
+def is_single_document(value_text: Column) -> Column:
+    """True unless further text follows the first JSON value (the parsers stop there)."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), value_text, F.lit("]"))) == 1, F.lit(False))
+
+
 def json_kind(value: Column) -> Column:
     """'object', 'array', 'string', 'number', 'boolean', 'null' or 'invalid'; null for null bytes."""
     kind = F.schema_of_variant(json_variant(decode_value(value)))
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(~F.is_valid_utf8(value), F.lit("invalid"))
-        .when(kind.isNull(), F.lit("invalid"))
+        .when(kind.isNull() | ~is_single_document(decode_value(value)), F.lit("invalid"))
         .when(kind.startswith("OBJECT"), F.lit("object"))
         .when(kind.startswith("ARRAY"), F.lit("array"))
         .when(kind == "STRING", F.lit("string"))
@@ -67,7 +72,8 @@ def payload_struct(value: Column, schema=COMMENT_PAYLOAD_SCHEMA) -> Column:
 def object_flag(value: Column, parsed: Column) -> Column:
     """True when the bytes are valid UTF-8 holding exactly one JSON object (``parsed`` is the
     ``payload_struct`` of the same value)."""
-    return F.coalesce(F.is_valid_utf8(value) & parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull(), F.lit(False))
+    readable = F.is_valid_utf8(value) & parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()
+    return F.coalesce(readable & is_single_document(decode_value(value)), F.lit(False))
 
 
 def is_json_object(value: Column) -> Column:
@@ -98,8 +104,15 @@ def parse_event_time(text: Column) -> Column:
 
 
 def format_event_time(ts: Column) -> Column:
-    """Wire format of an event time: yyyy-MM-dd HH:mm:ss in UTC, fractions dropped."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
+    """Wire format of an event time: yyyy-MM-dd HH:mm:ss in UTC, fractions dropped.
+
+    Built from the seconds since 1970, so the session time zone and its clock changes play no part.
+    """
+    seconds = F.unix_seconds(ts)
+    of_day = F.pmod(seconds, F.lit(86_400))
+    day = F.date_from_unix_date(((seconds - of_day) / 86_400).cast("int")).cast("string")
+    clock = [F.lpad(part.cast("int").cast("string"), 2, "0") for part in (F.floor(of_day / 3600), F.floor(of_day / 60) % 60, of_day % 60)]
+    return F.concat(day, F.lit(" "), F.concat_ws(":", *clock))
 
 
 def encode_json(*cols: Column, names: list[str] | None = None) -> Column:

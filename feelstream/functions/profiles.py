@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # yyyy, yyyy-M or yyyy-M-d (one- or two-digit month and day), optionally followed by a blank or
 # 'T' and further text.
-_PROFILE_DATE_RE = r"(?s)^(\d{4}(?:-\d{1,2}){0,2})(?:[ T].*)?$"
+_PROFILE_DATE_RE = r"(?s)^(\d{4}(?:-\d{1,2}){0,2})(?:[ T].*)?\z"
 
 # Age bands by completed years, lower bounds inclusive.
 AGE_BANDS = (("under_18", 0, 18), ("18_24", 18, 25), ("25_34", 25, 35), ("35_44", 35, 45), ("45_54", 45, 55))
@@ -20,7 +20,7 @@ def profile_date(text: Column) -> Column:
 
 
 def is_ascii_digits(text: Column) -> Column:
-    return F.coalesce(text.rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(text.rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def canonical_id(text: Column) -> Column:

@@ -17,10 +17,12 @@ def english_stop_words() -> list[str]:
 
 def tokens(text: Column) -> Column:
     """Lower-cased whitespace tokens with punctuation attached; empty pieces dropped."""
-    return F.filter(F.split(F.lower(text), TOKEN_SEPARATOR), lambda t: t != "")
+    # Each letter by itself: lower() alone looks at a sigma's neighbours and splits a dotted I.
+    lowered = F.lower(F.translate(text, "Σİ", "σi"))
+    return F.filter(F.split(lowered, TOKEN_SEPARATOR), lambda t: t != "")
 
 
 def kept_tokens(token_array: Column, stop_words: list[str] | None = None) -> Column:
     """Tokens that are not stop words (compared lower-cased), order and repeats kept."""
-    words = F.array(*[F.lit(w) for w in (stop_words or english_stop_words())])
-    return F.filter(token_array, lambda t: ~F.array_contains(words, F.lower(t)))
+    words = english_stop_words() if stop_words is None else stop_words
+    return F.filter(token_array, lambda t: ~F.lower(t).isin(words))

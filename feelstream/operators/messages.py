@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feelstream.functions.messages import decode_value, json_kind, object_flag, parse_event_time, payload_struct
+from feelstream.functions.messages import decode_value, is_json_object, json_kind, object_flag, parse_event_time, payload_struct
 from feelstream.schemas import COMMENT_FIELDS, COMMENT_TOPIC
 
 
@@ -86,14 +86,18 @@ def quarantine_reason(value) -> F.Column:
 
 
 def bad_messages(messages: DataFrame) -> DataFrame:
-    """Messages whose payload is not one JSON object: partition, offset, log_time, raw, reason."""
+    """Messages whose payload is not one JSON object: partition, offset, log_time, raw, reason.
+
+    These are exactly the messages for which ``parse_comments`` gives a false ``is_object``.
+    """
+    unread = F.coalesce(quarantine_reason(F.col("value")), F.lit("invalid_json"))
     return (
         messages.select(
             "partition",
             "offset",
             F.col("timestamp").alias("log_time"),
             decode_value(F.col("value")).alias("raw"),
-            quarantine_reason(F.col("value")).alias("reason"),
+            F.when(~is_json_object(F.col("value")), unread).alias("reason"),
         )
         .where(F.col("reason").isNotNull())
     )

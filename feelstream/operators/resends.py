@@ -38,7 +38,8 @@ def keep_first_sends(messages: DataFrame, delay_seconds: int = 600, prior_state:
     prev = F.col("_prev_us")
     if prior_state is not None:
         checked = checked.join(prior_state.withColumnRenamed("last_us", "_state_us"), "value", "left")
-        prev = F.greatest(prev, F.col("_state_us"))
+        # A late message isn't a re-send of one that follows it in the log.
+        prev = F.greatest(prev, F.when(F.col("_state_us") <= F.col("first._us"), F.col("_state_us")))
     kept_sends = checked.where(prev.isNull() | (F.col("first._us") - prev > delay_us)).select(
         F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"),
         F.col("first.log_time").alias("log_time"), "value",
@@ -46,9 +47,10 @@ def keep_first_sends(messages: DataFrame, delay_seconds: int = 600, prior_state:
     kept = always.select("partition", "offset", "log_time", "value").unionByName(kept_sends).select(
         "partition", "offset", "log_time", F.col("value").cast("string").alias("value_text")
     )
-    newest = m.select(F.max("_us")).scalar()
     seen = buckets.select("value", "last_us")
     if prior_state is not None:
         seen = seen.unionByName(prior_state.select("value", "last_us"))
+    # A batch without messages leaves the newest time, and so the state, as they were.
+    newest = seen.select(F.max("last_us")).scalar()
     state = seen.groupBy("value").agg(F.max("last_us").alias("last_us")).where(F.col("last_us") >= newest - F.lit(delay_us))
     return kept, state

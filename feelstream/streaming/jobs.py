@@ -3,7 +3,9 @@
 Every job takes a streaming DataFrame in the envelope layout (Kafka topic or a folder of
 exported envelope files), a checkpoint location and an output table, so the same job serves a
 live topic and a replay of files. ``available_now=True`` processes what is there and stops;
-otherwise a micro-batch starts every ``interval``.
+otherwise a micro-batch starts every ``interval``. Jobs read the messages of ``topic``; ``copies``
+says how exported copies of a message are removed (see ``distinct_messages``): ``"none"`` suits a
+Kafka topic, which has none, and keeps no state for it.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from feelstream.operators.classifier import score
 from feelstream.operators.enrich import enriched_rows
 from feelstream.operators.messages import bad_messages, comment_messages, parse_comments
 from feelstream.operators.resends import STATE_DDL, keep_first_sends
+from feelstream.schemas import COMMENT_TOPIC
 from feelstream.streaming.sinks import BatchTableSink, batch_folder, write_batch
 
 DEFAULT_INTERVAL = "5 seconds"
@@ -31,22 +34,24 @@ def _start(df: DataFrame, sink: Callable, checkpoint: str, available_now: bool,
     return writer.start()
 
 
-def scored_comment_stream(log: DataFrame, model: PipelineModel) -> DataFrame:
+def scored_comment_stream(log: DataFrame, model: PipelineModel, topic: str = COMMENT_TOPIC, copies: str = "exact") -> DataFrame:
     """Distinct comment messages, parsed, scored and named; event-time watermark declared.
 
     The watermark bounds the state of stateful steps downstream; the enrichment itself is a
     stateless stream-static join, so late comments are still enriched and written.
     """
-    comments = parse_comments(comment_messages(log))
+    comments = parse_comments(comment_messages(log, topic, copies))
     return score(model, comments).withWatermark("event_time", WATERMARK_DELAY)
 
 
-def enriched_stream(log: DataFrame, model: PipelineModel, profiles: DataFrame) -> DataFrame:
-    return enriched_rows(profiles, scored_comment_stream(log, model))
+def enriched_stream(log: DataFrame, model: PipelineModel, profiles: DataFrame,
+                    topic: str = COMMENT_TOPIC, copies: str = "exact") -> DataFrame:
+    return enriched_rows(profiles, scored_comment_stream(log, model, topic, copies))
 
 
 def start_enrich(log: DataFrame, model: PipelineModel, profiles: DataFrame, table: str, checkpoint: str,
-                 count_log: str | None = None, available_now: bool = False, interval: str = DEFAULT_INTERVAL,
+                 count_log: str | None = None, available_now: bool = False, interval: str = DEFAULT_INTERVAL, 
+                 topic: str = COMMENT_TOPIC, copies: str = "exact",
                  sink: Callable | None = None) -> StreamingQuery:
     """Enrich streamed comments and append the 14 columns to the enriched-comments table.
 
@@ -55,7 +60,7 @@ def start_enrich(log: DataFrame, model: PipelineModel, profiles: DataFrame, tabl
     the last committed batch.
     """
     sink = sink or BatchTableSink(table, count_log)
-    return _start(enriched_stream(log, model, profiles), sink, checkpoint, available_now, interval)
+    return _start(enriched_stream(log, model, profiles, topic, copies), sink, checkpoint, available_now, interval)
 
 
 class RefreshingProfilesSink(BatchTableSink):
@@ -73,15 +78,17 @@ class RefreshingProfilesSink(BatchTableSink):
 
 def start_enrich_refreshing(log: DataFrame, model: PipelineModel, load_profiles: Callable[[SparkSession], DataFrame],
                             table: str, checkpoint: str, available_now: bool = False,
-                            interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+                            interval: str = DEFAULT_INTERVAL, 
+                 topic: str = COMMENT_TOPIC, copies: str = "exact") -> StreamingQuery:
     sink = RefreshingProfilesSink(table, load_profiles)
-    return _start(scored_comment_stream(log, model), sink, checkpoint, available_now, interval)
+    return _start(scored_comment_stream(log, model, topic, copies), sink, checkpoint, available_now, interval)
 
 
 def start_classify(log: DataFrame, model: PipelineModel, table: str, checkpoint: str, show_rows: int = 20,
-                   available_now: bool = False, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+                   available_now: bool = False, interval: str = DEFAULT_INTERVAL, 
+                 topic: str = COMMENT_TOPIC, copies: str = "exact") -> StreamingQuery:
     """Score each comment of the topic and print class and probabilities per micro-batch."""
-    comments = parse_comments(comment_messages(log)).select("partition", "offset", "text")
+    comments = parse_comments(comment_messages(log, topic, copies)).select("partition", "offset", "text")
     scored = score(model, comments).select("partition", "offset", "text", "prediction", "probability")
     return _start(scored, BatchTableSink(table, show_rows=show_rows), checkpoint, available_now, interval)
 
@@ -110,17 +117,19 @@ class LandingSink:
 
 
 def start_landing(log: DataFrame, landed: str, quarantine: str, checkpoint: str, available_now: bool = False,
-                  interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+                  interval: str = DEFAULT_INTERVAL, 
+                 topic: str = COMMENT_TOPIC, copies: str = "exact") -> StreamingQuery:
     """Land typed comments and quarantine unreadable messages, once each across restarts."""
-    return _start(comment_messages(log), LandingSink(landed, quarantine), checkpoint, available_now, interval)
+    return _start(comment_messages(log, topic, copies), LandingSink(landed, quarantine), checkpoint, available_now, interval)
 
 
 def start_running_topic_counts(log: DataFrame, table: str, checkpoint: str, available_now: bool = False,
-                               interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+                               interval: str = DEFAULT_INTERVAL, 
+                 topic: str = COMMENT_TOPIC, copies: str = "exact") -> StreamingQuery:
     """Live comment counts per payload topic and platform; the whole table is rewritten each
     batch from the aggregation state kept in the checkpoint."""
     counts = (
-        parse_comments(comment_messages(log)).where("is_object").groupBy("topic", "platform").agg(F.count("*").alias("n_comments"))
+        parse_comments(comment_messages(log, topic, copies)).where("is_object").groupBy("topic", "platform").agg(F.count("*").alias("n_comments"))
     )
 
     def overwrite(batch: DataFrame, batch_id: int) -> None:
@@ -130,11 +139,12 @@ def start_running_topic_counts(log: DataFrame, table: str, checkpoint: str, avai
 
 
 def start_latest_comment_per_author(log: DataFrame, table: str, checkpoint: str, available_now: bool = False,
-                                    interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+                                    interval: str = DEFAULT_INTERVAL, 
+                 topic: str = COMMENT_TOPIC, copies: str = "exact") -> StreamingQuery:
     """Upsert each author's most recent comment (greatest event time, then log time, partition,
     offset). The aggregation emits changed authors per batch; each batch's upserts go to their
     own folder, and the latest folder per author wins on read (see ``read_latest``)."""
-    comments = parse_comments(comment_messages(log)).where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    comments = parse_comments(comment_messages(log, topic, copies)).where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
     latest = comments.groupBy("user_id").agg(
         F.max(F.struct("event_time", "log_time", "partition", "offset", "text")).alias("c"),
         F.count("*").alias("n_comments"),
@@ -153,10 +163,11 @@ def read_latest(spark: SparkSession, table: str, key: str, schema) -> DataFrame:
 
 def start_windowed_emotion_counts(log: DataFrame, model: PipelineModel, table: str, checkpoint: str,
                                   window: str = "10 minutes", available_now: bool = False,
-                                  interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+                                  interval: str = DEFAULT_INTERVAL, 
+                 topic: str = COMMENT_TOPIC, copies: str = "exact") -> StreamingQuery:
     """Final emotion counts per event-time window, emitted once the watermark passes the window."""
     counts = (
-        scored_comment_stream(log, model)
+        scored_comment_stream(log, model, topic, copies)
         .where(F.col("emotion").isNotNull() & F.col("event_time").isNotNull())
         .groupBy(F.window("event_time", window).alias("w"), "emotion")
         .agg(F.count("*").alias("n_comments"))
@@ -166,10 +177,11 @@ def start_windowed_emotion_counts(log: DataFrame, model: PipelineModel, table: s
 
 
 def start_author_sessions(log: DataFrame, table: str, checkpoint: str, gap: str = "30 minutes",
-                          available_now: bool = False, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+                          available_now: bool = False, interval: str = DEFAULT_INTERVAL, 
+                 topic: str = COMMENT_TOPIC, copies: str = "exact") -> StreamingQuery:
     """Activity sessions per author, emitted once closed by the event-time watermark."""
     comments = (
-        parse_comments(comment_messages(log))
+        parse_comments(comment_messages(log, topic, copies))
         .where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
         .withWatermark("event_time", WATERMARK_DELAY)
     )
@@ -182,11 +194,12 @@ def start_author_sessions(log: DataFrame, table: str, checkpoint: str, gap: str
 
 
 def start_rate_alerts(log: DataFrame, table: str, checkpoint: str, window: str = "5 minutes", threshold: int = 10,
-                      available_now: bool = False, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+                      available_now: bool = False, interval: str = DEFAULT_INTERVAL, 
+                 topic: str = COMMENT_TOPIC, copies: str = "exact") -> StreamingQuery:
     """Per author and event-time window, counts above ``threshold``; a window may be emitted
     early and updated as more (even very late) comments arrive."""
     counts = (
-        parse_comments(comment_messages(log))
+        parse_comments(comment_messages(log, topic, copies))
         .where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
         .groupBy("user_id", F.window("event_time", window).alias("w"))
         .agg(F.count("*").alias("n_comments"))
@@ -211,21 +224,25 @@ class ResendDedupeSink:
         prior = None
         if batch_id > 0:
             prior = spark.read.schema(STATE_DDL).parquet(batch_folder(self.state_root, batch_id - 1))
-        kept, state = keep_first_sends(batch.dropDuplicates(["partition", "offset"]), self.delay_seconds, prior)
-        write_batch(state, self.state_root, batch_id)
-        write_batch(kept, self.table, batch_id)
+        batch = batch.dropDuplicates(["partition", "offset"]).persist()
+        try:
+            kept, state = keep_first_sends(batch, self.delay_seconds, prior)
+            write_batch(state, self.state_root, batch_id)
+            write_batch(kept, self.table, batch_id)
+        finally:
+            batch.unpersist()
 
 
 def start_dedupe_resends(log: DataFrame, table: str, checkpoint: str, delay_seconds: int = 600,
-                         available_now: bool = False, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+                         available_now: bool = False, interval: str = DEFAULT_INTERVAL, 
+                 topic: str = COMMENT_TOPIC, copies: str = "exact") -> StreamingQuery:
     """Drop producer re-sends: a message is dropped when an earlier message (by log time,
     partition, offset) carried the same non-empty value at most ``delay_seconds`` before it.
 
-    Exported copies are collapsed under a log-time watermark of the same delay; the re-send
-    state holds only values seen within the delay of the newest message (see
-    ``operators.resends``). Null and empty values always pass.
+    The re-send state holds only values seen within the delay of the newest message (see
+    ``operators.resends``). Late messages, and null and empty values, always pass.
     """
-    msgs = comment_messages(log, copies="log_time")
+    msgs = comment_messages(log, topic, copies)
     sink = ResendDedupeSink(table, f"{checkpoint}/resend_state", delay_seconds)
     return _start(msgs, sink, checkpoint, available_now, interval)
 

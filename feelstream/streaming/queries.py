@@ -73,7 +73,7 @@ def classify_comment_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each streamed comment with its predicted class and class probabilities."""
     run = StreamRun(spark, "classify")
     _, model = inputs.model(spark, folder)
-    _run(jobs.start_classify(_log_stream(spark, folder), model, run.table, run.checkpoint, show_rows=0, available_now=True))
+    _run(jobs.start_classify(_log_stream(spark, folder), model, run.table, run.checkpoint, available_now=True))
     return read_batches(spark, run.table, ("partition int, offset bigint, text string, prediction double, probability array<double>"))
 
 
