@@ -17,9 +17,6 @@ from pyspark.sql.types import (
 # Emotion class names in class-id order (0 to 5): the order the training corpus is labelled in.
 EMOTION_NAMES = ("sadness", "joy", "love", "anger", "fear", "surprise")
 
-# Alternative class order (ids 2 to 5 permuted), kept as a preset for models labelled that way.
-SERVING_EMOTION_NAMES = ("sadness", "joy", "anger", "fear", "surprise", "love")
-
 # Envelope topic that carries comment messages.
 COMMENT_TOPIC = "social-comments"
 
