@@ -11,6 +11,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from feelstream.llm.tables import written
 END_ID = 1
 # A full stop or comma after a word is a piece of its own; cut off, it leaves fewer different words.
 _WORD_END = r"([\p{L}\p{N}])([.,]+)(\s|$)"
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 500_000
 _TEXTS_AT_ONCE = 500
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -79,6 +80,12 @@ class WordTokenizer:
                 yield ids[ends[first] : ends[last]]
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this process, so that a worker's later tasks find the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096) -> DataFrame:
     """Each document's token ids, with ``END_ID`` after them, cut into pieces of ``capacity``.
 
@@ -87,7 +94,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096) ->
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.ids(batch.column(1)), strict=True):
