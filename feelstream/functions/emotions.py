@@ -23,11 +23,3 @@ def emotion_sql(prediction: str, names: Sequence[str] = EMOTION_NAMES) -> str:
     """The same mapping as a SQL expression, for stages saved with a model."""
     arr = ", ".join("'" + n.replace("'", "''") + "'" for n in names)
     return f"get(array({arr}), CAST({prediction} AS INT))"
-
-
-def class_id_of(name: Column, names: Sequence[str] = EMOTION_NAMES) -> Column:
-    """Inverse mapping: class id of an emotion name (null when unknown)."""
-    expr = F.when(F.lit(False), F.lit(None).cast("int"))
-    for i, n in enumerate(names):
-        expr = expr.when(name == n, F.lit(i))
-    return expr

@@ -17,6 +17,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, SQLTransformer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.util import JavaMLReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +79,9 @@ def fit_classifier(training: DataFrame, settings: ClassifierSettings = Classifie
 
     The corpus is persisted for the duration of the fit: IDF and the optimizer both re-read it.
     """
-    data = training.select("text", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    # The label column names its classes: the model knows those without rows, too.
+    classes = {"ml_attr": {"type": "nominal", "name": "label", "vals": list(settings.class_names)}}
+    data = training.select("text", F.col("label").alias("label", metadata=classes)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return build_pipeline(settings).fit(data)
     finally:
@@ -94,8 +97,10 @@ def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> str:
     return path
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str, spark: SparkSession | None = None) -> PipelineModel:
+    """The saved model, loaded by the given session or the active one."""
+    reader = JavaMLReader(PipelineModel)
+    return (reader.session(spark) if spark else reader).load(path)
 
 
 def score(model: PipelineModel, df: DataFrame, text_col: str = "text") -> DataFrame:
@@ -120,15 +125,20 @@ def class_names_of(model: PipelineModel) -> list[str]:
     return [s.strip().strip("'") for s in inner.split(",")]
 
 
-_MODELS: dict[tuple[str, str], tuple[str, PipelineModel]] = {}
+_MODELS: dict[tuple, tuple[str, PipelineModel]] = {}
+
+
+def _version(spark: SparkSession, path: str) -> tuple:
+    """When the newest file of a table was changed, and the size of all its files."""
+    return tuple(spark.read.format("binaryFile").load(path).agg(F.max("modificationTime"), F.sum("length")).first())
 
 
 def emotion_model(spark: SparkSession, corpus_path: str, settings: ClassifierSettings = ClassifierSettings()) -> tuple[str, PipelineModel]:
     """The saved model for a corpus: fitted and saved under the checkpoint root on first use,
-    then shared by every scoring job of this application. Returns (path, model)."""
+    then shared by every scoring job of this application until the corpus changes. Returns (path, model)."""
     from feelstream.sources.tables import read_corpus
 
-    key = (corpus_path, repr(settings))
+    key = (spark.sparkContext.applicationId, corpus_path, _version(spark, corpus_path), repr(settings))
     if key not in _MODELS:
         model = fit_classifier(training_rows(read_corpus(spark, corpus_path)), settings)
         path = save_model(model, new_scratch_path(spark, "models"))

@@ -6,21 +6,17 @@ over UTF-8, non-negative modulo the width); its sparse vectors are unpacked JVM-
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import unwrap_udt
 
 from feelstream.functions.text import kept_tokens, tokens
 
-_SPARSE = "struct<v: struct<type: tinyint, size: int, indices: array<int>, values: array<double>>>"
-
-
 def sparse_entries(vector: Column) -> Column:
     """array<struct<bucket:int, value:double>> of a vector column's stored entries."""
-    unpacked = F.from_json(F.to_json(F.struct(vector.alias("v"))), _SPARSE)
-    return F.arrays_zip(unpacked["v"]["indices"].alias("bucket"), unpacked["v"]["values"].alias("value"))
+    stored = unwrap_udt(vector)
+    return F.arrays_zip(stored["indices"].alias("bucket"), stored["values"].alias("value"))
 
 
 def token_rows(df: DataFrame, keys: list[str], text_col: str = "text", drop_stop_words: bool = False) -> DataFrame:
@@ -78,7 +74,3 @@ def tf_idf_rows(tf_rows: DataFrame, idf: DataFrame) -> DataFrame:
     return tf_rows.join(F.broadcast(idf.select("bucket", "idf")), "bucket").withColumn(
         "weight", F.col("tf") * F.col("idf")
     ).drop("idf", "tf")
-
-
-def unseen_idf(n_docs: int) -> float:
-    return math.log(n_docs + 1.0)

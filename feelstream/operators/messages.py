@@ -52,16 +52,18 @@ def parse_comments(messages: DataFrame) -> DataFrame:
     Output: partition, offset, log_time, is_object, user_id, platform, timestamp (text),
     event_time, text, post_id, topic. Values that are not one JSON object give null fields.
     """
-    parsed = messages.select(
-        "partition", "offset", F.col("timestamp").alias("log_time"), "value", payload_struct(F.col("value")).alias("p")
-    )
-    is_object = object_flag(F.col("value"), F.col("p"))
+    # Spark moves filters on the fields below a projection, and would parse each value again for
+    # them; it doesn't move them below a generator.
+    value = F.col("value")
+    checked = F.transform(F.array(payload_struct(value)), lambda p: F.struct(object_flag(value, p).alias("is_object"), p.alias("p")))
+    parsed = messages.select("partition", "offset", F.col("timestamp").alias("log_time"), F.inline(checked))
+    is_object = F.col("is_object")
     return (
         parsed.select(
             "partition",
             "offset",
             "log_time",
-            is_object.alias("is_object"),
+            "is_object",
             *[F.when(is_object, F.col(f"p.{f}")).alias(f) for f in COMMENT_FIELDS],
         )
         .withColumn("event_time", parse_event_time(F.col("timestamp")))

@@ -4,22 +4,16 @@
   as binary columns, so totals over several groups (days, topics) are a ``hll_union_agg`` of the
   stored sketches without rescanning the comments.
 * Quantiles: ``percentile_approx`` (a mergeable GK summary per task).
-* Frequent items: Misra-Gries summaries. Each task reduces its partition to at most ``k``
-  counters and one total row; the summaries are merged by key with a partial aggregate. Only
-  ``k`` rows per task are shuffled, whatever the number of distinct items.
+* Frequent items: ``approx_top_k``, with a bounded number of counters per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MG_SCHEMA = "item string, est long, is_total boolean"
-
-
 def hll_sketch(col: Column, lg_k: int = 14) -> Column:
     """Aggregate: an HLL sketch of the distinct non-null values (relative error ~0.8% at lg_k=14)."""
     return F.hll_sketch_agg(col, lg_k)
@@ -34,45 +28,17 @@ def merged_estimate(sketches: Column) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(sketches, True))
 
 
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            vc = pdf["item"].dropna().value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * k:
-                counts = _reduce(counts, k)
-        rows = []
-        if counts is not None and len(counts):
-            counts = _reduce(counts, k)
-            rows.append(pd.DataFrame({"item": counts.index.astype(str), "est": counts.values.astype("int64"), "is_total": False}))
-        rows.append(pd.DataFrame({"item": [None], "est": [total], "is_total": [True]}))
-        yield pd.concat(rows, ignore_index=True)
-
-    return summarize
-
-
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count, keep what stays positive."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def frequent_items(items: DataFrame, item_col: str, support: float, k: int) -> DataFrame:
-    """Items occurring more than ``support`` of all rows (null items count in the total only).
+def frequent_items(items: DataFrame, item_col: str, support: float, tracked: int = 10_000) -> DataFrame:
+    """(item, approx_count) of the items that make up more than ``support`` of all rows.
 
-    Returns item, approx_count. Each estimate undercounts by at most n / (k + 1); every item above
-    the support is reported and nothing below ``support - 1/(k+1)`` of n is.
+    Null items count in the total only. One sketch per task holds ``tracked`` items at most. Counts
+    are never too low, and too high by at most 3.5 / ``tracked`` of all rows; every item above
+    the support is there, and none below it by more than that error.
     """
-    summaries = items.select(F.col(item_col).cast("string").alias("item")).mapInPandas(_misra_gries(k), _MG_SCHEMA)
-    merged = summaries.groupBy("is_total", "item").agg(F.sum("est").alias("est"))
-    n = merged.where("is_total").select(F.sum("est")).scalar()
-    threshold = n * F.lit(support) - n / F.lit(k + 1.0)
-    return merged.where(~F.col("is_total") & (F.col("est") > threshold)).select(
-        F.col("item"), F.col("est").cast("bigint").alias("approx_count")
+    # One more than can be above the support, as nulls may take a place.
+    most = math.ceil(1 / support) + 1
+    top = F.call_function("approx_top_k", F.col(item_col).cast("string"), F.lit(most), F.lit(tracked))
+    found = items.agg(F.count("*").alias("n"), top.alias("top")).select("n", F.inline("top"))
+    return found.where(F.col("item").isNotNull() & (F.col("count") > F.col("n") * support)).select(
+        "item", F.col("count").alias("approx_count")
     )

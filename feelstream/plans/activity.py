@@ -13,7 +13,7 @@ from feelstream.plans.reference_ctes import PARSED_COMMENTS_CTE
 def comments_per_topic_platform(spark: SparkSession, folder: str) -> DataFrame:
     """Comments and distinct authors per payload topic and platform, as written."""
     return (
-        inputs.object_comments(spark, folder)
+        inputs.object_comments(spark, folder, "topic", "platform", "user_id")
         .groupBy("topic", "platform")
         .agg(F.count("*").alias("n_comments"), F.count_distinct("user_id").alias("n_authors"))
     )
@@ -22,7 +22,7 @@ def comments_per_topic_platform(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_comment_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Comments per payload topic in one-hour tumbling windows of event time (late rows kept)."""
     return (
-        inputs.comments(spark, folder)
+        inputs.comments(spark, folder, "event_time", "topic")
         .where(F.col("event_time").isNotNull())
         .groupBy(F.window("event_time", "1 hour").alias("w"), "topic")
         .agg(F.count("*").alias("n_comments"))
@@ -33,7 +33,7 @@ def hourly_comment_counts(spark: SparkSession, folder: str) -> DataFrame:
 def daily_active_authors(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct commenting authors and comments per UTC day of event time."""
     return (
-        inputs.comments(spark, folder)
+        inputs.comments(spark, folder, "event_time", "user_id")
         .where(F.col("event_time").isNotNull())
         .groupBy(inputs.utc_date(F.col("event_time")).alias("day"))
         .agg(F.count("*").alias("n_comments"), F.count_distinct("user_id").alias("n_authors"))
@@ -42,7 +42,7 @@ def daily_active_authors(spark: SparkSession, folder: str) -> DataFrame:
 
 def author_counts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """(per-author comment counts, object comments)."""
-    comments = inputs.object_comments(spark, folder)
+    comments = inputs.object_comments(spark, folder, "user_id")
     counts = comments.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count("*").alias("n_comments"))
     return counts, comments
 
@@ -67,14 +67,14 @@ def top_authors(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 def user_comment_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800) -> DataFrame:
     """Each author's comments grouped into sessions split by more than thirty minutes of silence."""
-    return gap_sessions(inputs.comments(spark, folder), "user_id", "event_time", gap_seconds)
+    return gap_sessions(inputs.comments(spark, folder, "user_id", "event_time"), "user_id", "event_time", gap_seconds)
 
 
 def comment_length_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Text length (code points) per platform, with counts of missing and blank texts."""
     length = F.char_length("text")
     return (
-        inputs.object_comments(spark, folder)
+        inputs.object_comments(spark, folder, "platform", "text")
         .groupBy("platform")
         .agg(
             F.count("*").alias("n_comments"),

@@ -36,8 +36,8 @@ def _with_share(df: DataFrame, group: str, count_col: str) -> DataFrame:
 def emotion_share_by_topic(spark: SparkSession, folder: str) -> DataFrame:
     """How predicted emotions split within each payload topic."""
     counts = (
-        inputs.scored_comments(spark, folder)
-        .where(F.col("emotion").isNotNull())
+        inputs.scored_comments(spark, folder, "topic")
+        .where(F.col("text").isNotNull())
         .groupBy("topic", "emotion")
         .agg(F.count("*").alias("n_comments"))
     )
@@ -47,8 +47,8 @@ def emotion_share_by_topic(spark: SparkSession, folder: str) -> DataFrame:
 def emotion_by_platform_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily predicted-emotion counts per platform."""
     return (
-        inputs.scored_comments(spark, folder)
-        .where(F.col("emotion").isNotNull() & F.col("event_time").isNotNull())
+        inputs.scored_comments(spark, folder, "platform", "event_time")
+        .where(F.col("text").isNotNull() & F.col("event_time").isNotNull())
         .groupBy("platform", inputs.utc_date(F.col("event_time")).alias("day"), "emotion")
         .agg(F.count("*").alias("n_comments"))
     )
@@ -57,8 +57,8 @@ def emotion_by_platform_day(spark: SparkSession, folder: str) -> DataFrame:
 def emotion_trend_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted emotions per one-hour tumbling window of event time."""
     return (
-        inputs.scored_comments(spark, folder)
-        .where(F.col("emotion").isNotNull() & F.col("event_time").isNotNull())
+        inputs.scored_comments(spark, folder, "event_time")
+        .where(F.col("text").isNotNull() & F.col("event_time").isNotNull())
         .groupBy(F.window("event_time", "1 hour").alias("w"), "emotion")
         .agg(F.count("*").alias("n_comments"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "emotion", "n_comments")
@@ -67,22 +67,28 @@ def emotion_trend_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def emotion_by_gender_age(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted emotions of enriched comments by author gender and age band."""
-    age = age_in_years(F.col("Birthday"), inputs.utc_date(F.col("timestamp")))
+    comments = inputs.scored_comments(spark, folder, "user_id", "event_time").where("text is not null and user_id is not null")
+    per_day = comments.groupBy(
+        F.col("user_id").alias("_author"), inputs.utc_date(F.col("event_time")).alias("_day"), "emotion"
+    ).agg(F.count("*").alias("_n"))
+    age = age_in_years(F.col("Birthday"), F.col("_day"))
     return (
-        enriched(spark, folder)
-        .where(F.col("label").isNotNull())
-        .groupBy("Gender", age_band(age).alias("age_band"), F.col("label").alias("emotion"))
-        .agg(F.count("*").alias("n_rows"))
+        inputs.profiles(spark, folder)
+        .join(per_day, F.col("User_id") == F.col("_author"))
+        .groupBy("Gender", age_band(age).alias("age_band"), "emotion")
+        .agg(F.sum("_n").alias("n_rows"))
     )
 
 
 def emotion_by_location(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted-emotion mix of enriched comments per author location."""
+    comments = inputs.scored_comments(spark, folder, "user_id").where("text is not null and user_id is not null")
+    per_author = comments.groupBy(F.col("user_id").alias("_author"), "emotion").agg(F.count("*").alias("_n"))
     counts = (
-        enriched(spark, folder)
-        .where(F.col("label").isNotNull())
-        .groupBy("Location", F.col("label").alias("emotion"))
-        .agg(F.count("*").alias("n_rows"))
+        inputs.profiles(spark, folder)
+        .join(per_author, F.col("User_id") == F.col("_author"))
+        .groupBy("Location", "emotion")
+        .agg(F.sum("_n").alias("n_rows"))
     )
     return _with_share(counts, "Location", "n_rows")
 
@@ -90,8 +96,8 @@ def emotion_by_location(spark: SparkSession, folder: str) -> DataFrame:
 def dominant_emotion_per_author(spark: SparkSession, folder: str, min_comments: int = 5) -> DataFrame:
     """Each author's most frequent predicted emotion (ties to the lower class id) and its share."""
     per = (
-        inputs.scored_comments(spark, folder)
-        .where(F.col("user_id").isNotNull() & F.col("emotion").isNotNull())
+        inputs.scored_comments(spark, folder, "user_id")
+        .where(F.col("user_id").isNotNull() & F.col("text").isNotNull())
         .groupBy("user_id", "prediction")
         .agg(F.count("*").alias("n"))
     )
@@ -115,8 +121,8 @@ def low_confidence_comments(spark: SparkSession, folder: str, threshold: float =
     """Comments whose top predicted emotion has probability below one half."""
     top = F.array_max("probability")
     return (
-        inputs.scored_comments(spark, folder)
-        .where(F.col("probability").isNotNull())
+        inputs.scored_comments(spark, folder, "text")
+        .where(F.col("text").isNotNull())
         .select(
             "partition", "offset", "text",
             name_emotion(F.array_position("probability", top) - 1).alias("emotion"),
@@ -131,7 +137,7 @@ def emotion_mix_of_top_authors(spark: SparkSession, folder: str, k: int = 10) ->
     from feelstream.plans.activity import top_authors
 
     top = top_authors(spark, folder, k).select("rank", "user_id")
-    scored = inputs.scored_comments(spark, folder).where(F.col("is_object") & F.col("user_id").isNotNull())
+    scored = inputs.scored_comments(spark, folder, "is_object", "user_id").where(F.col("is_object") & F.col("user_id").isNotNull())
     # At most k rows: a bounded broadcast.
     return (
         scored.join(F.broadcast(top), "user_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feelstream.operators.classifier import emotion_model, score
-from feelstream.operators.messages import comment_messages, parse_comments
+from feelstream.operators.messages import comment_messages, distinct_messages, filter_topic, parse_comments
 from feelstream.operators.profiles import type_profiles
 from feelstream.sources.tables import read_comment_log, read_corpus, read_user_profiles, table_path
 
@@ -20,13 +20,18 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
     return comment_messages(comment_log(spark, folder))
 
 
-def comments(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed comment messages, one per (partition, offset)."""
-    return parse_comments(messages(spark, folder))
+def comments(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Parsed comment messages, one per (partition, offset), with the named columns or all.
 
+    Exported copies are removed after parsing, so that only these columns are shuffled.
+    """
+    parsed = parse_comments(filter_topic(comment_log(spark, folder)))
+    return distinct_messages(parsed.select(*dict.fromkeys(("partition", "offset", *(columns or parsed.columns)))))
 
-def object_comments(spark: SparkSession, folder: str) -> DataFrame:
-    return comments(spark, folder).where(F.col("is_object"))
+
+def object_comments(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The ``comments`` whose value is a JSON object."""
+    return comments(spark, folder, *(("is_object", *columns) if columns else ())).where(F.col("is_object"))
 
 
 def raw_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,9 +51,13 @@ def model(spark: SparkSession, folder: str):
     return emotion_model(spark, table_path(folder, "emotion_corpus"))
 
 
-def scored_comments(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed comments with prediction, probability and emotion from the saved model."""
-    return score(model(spark, folder)[1], comments(spark, folder))
+def scored_comments(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Parsed comments with prediction, probability and emotion from the saved model.
+
+    Comments without text have none of the three. To leave them out, filter on the text: a filter
+    on the emotion would run the model twice.
+    """
+    return score(model(spark, folder)[1], comments(spark, folder, *(("text", *columns) if columns else ())))
 
 
 def utc_date(ts) -> F.Column:

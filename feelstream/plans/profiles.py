@@ -40,6 +40,13 @@ def join_comments_to_users(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def comments_per_author(spark: SparkSession, folder: str) -> DataFrame:
+    """``_author`` and ``_n``, the number of comments: the most active authors are one row each
+    before they meet the profiles."""
+    comments = inputs.comments(spark, folder, "user_id").where(F.col("user_id").isNotNull())
+    return comments.groupBy(F.col("user_id").alias("_author")).agg(F.count("*").alias("_n"))
+
+
 def _profile_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct non-null profile ids, as ``_pid`` (names are case-insensitive, so the
     dimension's ``User_id`` is renamed before it meets a comment's ``user_id``)."""
@@ -48,7 +55,7 @@ def _profile_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def comments_without_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Comments the enrichment join drops: null author id, or an id no profile carries."""
-    comments = inputs.object_comments(spark, folder)
+    comments = inputs.object_comments(spark, folder, "user_id")
     unmatched = comments.join(_profile_ids(spark, folder), F.col("user_id") == F.col("_pid"), "left_anti")
     return unmatched.select(
         "partition", "offset", "user_id",
@@ -61,7 +68,7 @@ def profiles_without_comments(spark: SparkSession, folder: str) -> DataFrame:
     ids = inputs.raw_profiles(spark, folder).where(F.col("User_id").isNotNull()).groupBy("User_id").agg(
         F.count("*").alias("n_profile_rows")
     )
-    authors = inputs.comments(spark, folder).where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("_author"))
+    authors = comments_per_author(spark, folder)
     return ids.join(authors, F.col("User_id") == F.col("_author"), "left_anti")
 
 
@@ -73,7 +80,7 @@ def join_fanout_report(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("n_matches"), F.count_distinct(F.struct(*PROFILE_FIELDS)).alias("n_distinct_profiles"))
         .where(F.col("n_matches") >= 2)
     )
-    comments = inputs.comments(spark, folder).where(F.col("user_id").isNotNull())
+    comments = inputs.comments(spark, folder, "user_id").where(F.col("user_id").isNotNull())
     return comments.join(repeated, F.col("user_id") == F.col("_pid")).select(
         "partition", "offset", "user_id", "n_matches", "n_distinct_profiles"
     )
@@ -90,29 +97,32 @@ def unmatched_id_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def activity_by_location(spark: SparkSession, folder: str) -> DataFrame:
     """Joined comments and distinct authors per profile location."""
-    return joined_comments(spark, folder).groupBy("Location").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("partition", "offset").alias("n_comments"),
-        F.count_distinct("comment_user_id").alias("n_authors"),
+    residents = inputs.profiles(spark, folder).groupBy("Location", "User_id").agg(F.count("*").alias("_rows"))
+    return (
+        residents.join(comments_per_author(spark, folder), F.col("User_id") == F.col("_author"))
+        .groupBy("Location")
+        .agg(F.sum(F.col("_rows") * F.col("_n")).alias("n_rows"), F.sum("_n").alias("n_comments"), F.count("*").alias("n_authors"))
     )
 
 
 def activity_by_age_gender(spark: SparkSession, folder: str) -> DataFrame:
     """Joined comments per author gender and age band at the time of the comment."""
-    age = age_in_years(F.col("Birthday"), inputs.utc_date(F.col("event_time")))
+    comments = inputs.comments(spark, folder, "user_id", "event_time").where(F.col("user_id").isNotNull())
+    per_day = comments.groupBy(F.col("user_id").alias("_author"), inputs.utc_date(F.col("event_time")).alias("_day")).agg(
+        F.count("*").alias("_n")
+    )
+    age = age_in_years(F.col("Birthday"), F.col("_day"))
     return (
-        joined_comments(spark, folder)
-        .withColumn("age_band", age_band(age))
-        .groupBy("Gender", "age_band")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("comment_user_id").alias("n_authors"))
+        inputs.profiles(spark, folder)
+        .join(per_day, F.col("User_id") == F.col("_author"))
+        .groupBy("Gender", age_band(age).alias("age_band"))
+        .agg(F.sum("_n").alias("n_rows"), F.count_distinct("_author").alias("n_authors"))
     )
 
 
 def registration_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles, active profiles and joined comments per registration year."""
-    per_author = (
-        inputs.comments(spark, folder).where(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("_author")).agg(F.count("*").alias("_n"))
-    )
+    per_author = comments_per_author(spark, folder)
     prof = inputs.profiles(spark, folder).withColumn("cohort", F.year("Registration_date"))
     rows = prof.join(per_author, F.col("User_id") == F.col("_author"), "left")
     return rows.groupBy("cohort").agg(
@@ -124,17 +134,17 @@ def registration_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def author_first_last_comment(spark: SparkSession, folder: str) -> DataFrame:
     """Per known author: first and last comment time, comment count, days since registration."""
-    j = joined_comments(spark, folder).where(F.col("event_time").isNotNull())
-    agg = j.groupBy("comment_user_id").agg(
-        F.min("event_time").alias("first_comment"),
-        F.max("event_time").alias("last_comment"),
-        F.count_distinct("partition", "offset").alias("n_comments"),
+    comments = inputs.comments(spark, folder, "user_id", "event_time").where("user_id is not null and event_time is not null")
+    per_author = comments.groupBy(F.col("user_id").alias("comment_user_id")).agg(
+        F.min("event_time").alias("first_comment"), F.max("event_time").alias("last_comment"), F.count("*").alias("n_comments")
+    )
+    registered = inputs.profiles(spark, folder).groupBy("User_id").agg(
         F.min("Registration_date").alias("_rmin"),
         F.max("Registration_date").alias("_rmax"),
         F.max(F.col("Registration_date").isNull().cast("int")).alias("_rnull"),
     )
     reg = F.when((F.col("_rnull") == 0) & (F.col("_rmin") == F.col("_rmax")), F.col("_rmin"))
-    return agg.select(
+    return per_author.join(registered, F.col("User_id") == F.col("comment_user_id")).select(
         "comment_user_id", "first_comment", "last_comment", "n_comments",
         F.datediff(inputs.utc_date(F.col("first_comment")), reg).cast("int").alias("days_since_registration"),
     )

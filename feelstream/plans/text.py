@@ -15,19 +15,19 @@ KEYS = ["partition", "offset"]
 
 def tokenize_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Every comment's lower-cased whitespace tokens with their positions."""
-    return token_rows(inputs.comments(spark, folder), KEYS).withColumn("position", F.col("position").cast("int"))
+    return token_rows(inputs.comments(spark, folder, "text"), KEYS).withColumn("position", F.col("position").cast("int"))
 
 
 def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
     """Every comment's tokens without English stop words, positions among the kept tokens."""
-    return token_rows(inputs.comments(spark, folder), KEYS, drop_stop_words=True).withColumn(
+    return token_rows(inputs.comments(spark, folder, "text"), KEYS, drop_stop_words=True).withColumn(
         "position", F.col("position").cast("int")
     )
 
 
 def hashing_tf(spark: SparkSession, folder: str) -> DataFrame:
     """Each comment's kept tokens counted into 10,000 hashed term buckets."""
-    return hashing_tf_rows(inputs.comments(spark, folder), KEYS)
+    return hashing_tf_rows(inputs.comments(spark, folder, "text"), KEYS)
 
 
 def tf_idf_features(spark: SparkSession, folder: str) -> DataFrame:

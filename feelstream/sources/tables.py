@@ -45,16 +45,3 @@ def read_corpus(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
         return spark.read.csv(path, header=True, schema=CORPUS_SCHEMA)
     raw = spark.read.parquet(path)
     return raw.select(F.col("text").cast("string"), F.col("label").cast("bigint"))
-
-
-def scan_jsonl(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """JSON Lines scan; pass a schema to skip the inference pass."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
-
-
-def scan_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """CSV scan with a header line and a declared schema bound by position."""
-    return spark.read.csv(path, header=True, schema=schema)

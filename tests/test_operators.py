@@ -55,14 +55,14 @@ def test_frequent_items_error_bounds(spark):
     n = len(items)
     df = spark.createDataFrame([(i,) for i in items], "item string").repartition(4)
     exact = Counter(i for i in items if i is not None)
-    got = {r.item: r.approx_count for r in frequent_items(df, "item", 0.01, 200).collect()}
+    got = {r.item: r.approx_count for r in frequent_items(df, "item", 0.01, 1000).collect()}
     for item, c in exact.items():
         if c > 0.01 * n:
             assert item in got
         if c < 0.005 * n:
             assert item not in got
     for item, est in got.items():
-        assert exact[item] - n / 201 <= est <= exact[item]
+        assert exact[item] <= est <= exact[item] + n * 3.5 / 1000
 
 
 def test_dedupe_profiles_takes_fields_from_one_row(spark):
