@@ -32,10 +32,39 @@ def join_users(profiles: DataFrame, comments: DataFrame, extra: tuple[str, ...]
 
 def enriched_rows(profiles: DataFrame, scored_comments: DataFrame) -> DataFrame:
     """The 14-column enriched-comments rows from typed profiles and scored, parsed comments."""
+    return _enriched(profiles, scored_comments, [])
+
+
+def _enriched(profiles: DataFrame, scored_comments: DataFrame, more_keys: list[str]) -> DataFrame:
     c = scored_comments.select(
-        "user_id", "platform", "text", F.col("event_time").alias("timestamp"), "post_id", "topic",
-        F.col("emotion").alias("label"),
+        F.col("user_id").alias("comment_user_id"), "platform", "text", F.col("event_time").alias("timestamp"), "post_id", "topic",
+        F.col("emotion").alias("label"), *(F.col(k).alias(f"comment_{k}") for k in more_keys),
     )
-    c = c.withColumnRenamed("user_id", "comment_user_id")
-    joined = profiles.join(c, F.col("User_id") == F.col("comment_user_id"), "inner")
-    return joined.select(*ENRICHED_COLUMNS)
+    same = F.col("User_id") == F.col("comment_user_id")
+    for k in more_keys:
+        same &= F.col(k) == F.col(f"comment_{k}")
+    return profiles.join(c, same, "inner").select(*ENRICHED_COLUMNS)
+
+
+def split_busy_authors(profiles: DataFrame, comments: DataFrame, parts: int = 200) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a column ``slice`` that splits the comments of authors with over 1/``parts`` of them.
+
+    For micro-batches, in which Spark doesn't split skewed joins by itself. At most ``parts``
+    authors are that busy, so their list can be broadcast; only their profiles are repeated.
+    """
+    total = comments.count()
+    busy = comments.groupBy(F.col("user_id").alias("busy_id")).agg(F.ceil(F.count("*") * parts / F.lit(max(total, 1))).alias("slices"))
+    busy = F.broadcast(busy.where("busy_id is not null and slices > 1"))
+    slices = F.coalesce("slices", F.lit(1))
+    spread = comments.join(busy, F.col("user_id") == F.col("busy_id"), "left").withColumn(
+        "slice", F.pmod(F.xxhash64("partition", "offset"), slices)
+    )
+    repeated = profiles.join(busy, F.col("User_id") == F.col("busy_id"), "left").withColumn(
+        "slice", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1))
+    )
+    return repeated.drop("busy_id", "slices"), spread.drop("busy_id", "slices")
+
+
+def enriched_batch(profiles: DataFrame, scored_comments: DataFrame) -> DataFrame:
+    """``enriched_rows`` of a micro-batch, with the busiest authors spread over several tasks."""
+    return _enriched(*split_busy_authors(profiles, scored_comments), ["slice"])

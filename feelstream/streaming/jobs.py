@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feelstream.operators.classifier import score
-from feelstream.operators.enrich import enriched_rows
+from feelstream.operators.enrich import enriched_batch
 from feelstream.operators.messages import bad_messages, comment_messages, parse_comments
 from feelstream.operators.resends import STATE_DDL, keep_first_sends
 from feelstream.schemas import COMMENT_TOPIC
@@ -44,9 +44,21 @@ def scored_comment_stream(log: DataFrame, model: PipelineModel, topic: str = COM
     return score(model, comments).withWatermark("event_time", WATERMARK_DELAY)
 
 
-def enriched_stream(log: DataFrame, model: PipelineModel, profiles: DataFrame,
-                    topic: str = COMMENT_TOPIC, copies: str = "exact") -> DataFrame:
-    return enriched_rows(profiles, scored_comment_stream(log, model, topic, copies))
+class EnrichingSink:
+    """Joins the scored comments of each micro-batch to the profiles and hands the rows to ``sink``.
+
+    ``load_profiles`` runs at every micro-batch."""
+
+    def __init__(self, sink: Callable, load_profiles: Callable[[SparkSession], DataFrame]):
+        self.sink = sink
+        self.load_profiles = load_profiles
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            self.sink(enriched_batch(self.load_profiles(batch.sparkSession), batch), batch_id)
+        finally:
+            batch.unpersist()
 
 
 def start_enrich(log: DataFrame, model: PipelineModel, profiles: DataFrame, table: str, checkpoint: str,
@@ -60,27 +72,17 @@ def start_enrich(log: DataFrame, model: PipelineModel, profiles: DataFrame, tabl
     the last committed batch.
     """
     sink = sink or BatchTableSink(table, count_log)
-    return _start(enriched_stream(log, model, profiles, topic, copies), sink, checkpoint, available_now, interval)
-
-
-class RefreshingProfilesSink(BatchTableSink):
-    """Enrichment sink that re-reads the users file at every micro-batch, so profile changes
-    written while the stream runs are joined from the next batch on."""
-
-    def __init__(self, table: str, load_profiles: Callable[[SparkSession], DataFrame], count_log: str | None = None):
-        super().__init__(table, count_log)
-        self.load_profiles = load_profiles
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        profiles = self.load_profiles(batch.sparkSession)
-        super().__call__(enriched_rows(profiles, batch), batch_id)
+    scored = scored_comment_stream(log, model, topic, copies)
+    return _start(scored, EnrichingSink(sink, lambda _: profiles), checkpoint, available_now, interval)
 
 
 def start_enrich_refreshing(log: DataFrame, model: PipelineModel, load_profiles: Callable[[SparkSession], DataFrame],
                             table: str, checkpoint: str, available_now: bool = False,
                             interval: str = DEFAULT_INTERVAL, 
                  topic: str = COMMENT_TOPIC, copies: str = "exact") -> StreamingQuery:
-    sink = RefreshingProfilesSink(table, load_profiles)
+    """Like ``start_enrich``, but reads the users file again at every micro-batch: profile changes
+    written while the stream runs are joined from the next batch on."""
+    sink = EnrichingSink(BatchTableSink(table), load_profiles)
     return _start(scored_comment_stream(log, model, topic, copies), sink, checkpoint, available_now, interval)
 
 
