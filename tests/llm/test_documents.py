@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from feelstream.llm import credentials, decontaminate, language, licenses, packing, pii, simhash, tokens
 
@@ -155,6 +156,18 @@ def test_licences(spark):
     assert found == [["MIT"], ["MIT"], [], []]
 
 
+def test_licences_and_their_relatives(spark):
+    notice = (
+        "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published "
+        "by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    notices = {"GPL-2.0": ("program", "", "2"), "LGPL-2.1": ("library", "Lesser ", "2.1"), "LGPL-3.0": ("program", "Lesser ", "3"), "AGPL-3.0": ("program", "Affero ", "3")}
+    expected = [(name, notice.format(*parts)) for name, parts in notices.items()] + list(licenses.TEXTS)
+    docs = spark.createDataFrame([(k, f"Copyright 2020 A. Person\n{t}") for k, (_, t) in enumerate(expected)], "doc_id long, text string")
+    found = [[p.license for p in r.passages] for r in licenses.find_licenses(docs).orderBy("doc_id").collect()]
+    assert found == [[name] for name, _ in expected]
+
+
 def test_held_out_languages(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     prototypes = language.learn_prototypes(docs.where("doc_id % 4 <> 2"))
