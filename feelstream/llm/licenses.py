@@ -110,6 +110,8 @@ TEMPLATES = NOTICES + TEXTS
 
 _PASSAGES = "array<struct<license:string,dice:double,first_word:int,last_word:int>>"
 _RANKED = "array<struct<order:bigint,license:string,first_word:int,last_word:int,dice:double>>"
+# Lengths of the windows that are scored, as shares of the template's.
+_STRETCH = (0.8, 0.9, 1.0, 1.1, 1.25)
 
 
 def _words() -> Column:
@@ -139,6 +141,26 @@ def _runs(hits: DataFrame, row: list[str], least: float) -> DataFrame:
     )
 
 
+def _windows(hits: DataFrame, row: list[str]) -> DataFrame:
+    """Windows of about the template's length, which tell repeated notices apart.
+
+    A bigram that the template uses n times counts for a window if the n-th one before it lies
+    outside. So each counts for one range of window starts, and a running sum over the ranges'
+    ends gives the shared bigrams of every window.
+    """
+    same = hits.groupBy(*row, "bigram", "uses").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    before = F.transform("places", lambda p, k: F.struct(p.alias("place"), F.coalesce(F.get("places", k - F.col("uses").cast("int")), F.lit(-1)).alias("before")))
+    lengths = F.array_distinct(F.array(*(F.greatest(F.round(F.col("size") * s), F.lit(1)).cast("int") for s in _STRETCH)))
+    counted = same.select(*row, F.inline(before)).withColumn("length", F.explode(lengths))
+    start = F.greatest("before", F.col("place") - F.col("length")) + 1
+    ends = F.array(F.struct(start.alias("first"), F.lit(1).alias("change")), F.struct((F.col("place") + 1).alias("first"), F.lit(-1).alias("change")))
+    changes = counted.select(*row, "length", F.inline(ends)).groupBy(*row, "length", "first").agg(F.sum("change").alias("change"))
+    of_length = Window.partitionBy(*row, "length")
+    shared = F.sum("change").over(of_length.orderBy("first"))
+    last = F.least(F.col("first") + F.col("length"), F.max("first").over(of_length)) - 1  # nothing is shared after the last hit
+    return changes.select(*row, shared.alias("shared"), "first", last.alias("last"))
+
+
 def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """(doc_id, passages) for each row of ``docs`` (columns ``doc_id`` and ``text``).
 
@@ -163,7 +185,7 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     passage = F.struct(
         order.alias("order"), "license", F.col("first").cast("int").alias("first_word"), (F.col("last") + 1).cast("int").alias("last_word"), dice.alias("dice")
     )
-    close = _runs(hits, row, least).where(dice >= least)
+    close = _runs(hits, row, least).union(_windows(hits, row)).where(dice >= least)
     found = close.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(passage)).alias("passages"))
     found = found.withColumn("passages", _apart(F.col("passages")))
     return (

@@ -168,6 +168,15 @@ def test_licences_and_their_relatives(spark):
     assert found == [[name] for name, _ in expected]
 
 
+def test_repeated_notices_count_each(spark):
+    text = dict(licenses.TEXTS)
+    texts = ["\nCopyright 2020 A. Person\n".join([text[k]] * n) for k, n in (("ISC", 2), ("MIT", 3), ("GPL-3.0", 2))]
+    texts += [" ".join([text["MIT"]] * 3), text["MIT"].replace("copy", "clone") + text["MIT"], "Released under the MIT License. " * 50]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [[p.license for p in r.passages] for r in licenses.find_licenses(docs).orderBy("doc_id").collect()]
+    assert found == [["ISC"] * 2, ["MIT"] * 3, ["GPL-3.0"] * 2, ["MIT"] * 3, ["MIT"] * 2, ["MIT"] * 50]
+
+
 def test_held_out_languages(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     prototypes = language.learn_prototypes(docs.where("doc_id % 4 <> 2"))
