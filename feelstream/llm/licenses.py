@@ -1,7 +1,8 @@
 """Licence texts and notices in documents, by the Dice coefficient over word bigrams.
 
 Texts are compared as lower-case words, whatever stands between them. A passage is a stretch of a
-document whose bigrams nearly all occur in a template.
+document whose bigrams nearly all occur in a template. Places are compared only for the templates
+of which a document has enough different bigrams.
 """
 
 from __future__ import annotations
@@ -125,6 +126,22 @@ def _bigrams(rows: DataFrame) -> DataFrame:
     return placed.where(following.isNotNull()).withColumn("bigram", F.xxhash64("word", following)).drop("words", "word")
 
 
+def _likely(rows: DataFrame, known: DataFrame, least: float) -> DataFrame:
+    """(doc_id, text_hash, likely): the templates of which a row has enough different bigrams for a passage."""
+    words = rows.select("doc_id", "text_hash", _words().alias("words")).where(F.size("words") > 1)
+    pairs = F.zip_with(F.slice("words", F.lit(1), F.size("words") - 1), F.slice("words", F.lit(2), F.size("words") - 1), lambda a, b: F.xxhash64(a, b))
+    found = words.select("doc_id", "text_hash", F.explode(F.array_distinct(pairs)).alias("bigram")).join(known, "bigram")
+    # A passage shares at least this part of the template; each different bigram it lacks costs one or more.
+    needed = F.col("different") - F.col("size") * (1 - least / (2 - least)) - 1e-6
+    return (
+        found.groupBy("doc_id", "text_hash", "template", "size", "different")
+        .agg(F.count("*").alias("here"))
+        .where(F.col("here") >= needed)
+        .groupBy("doc_id", "text_hash")
+        .agg(F.collect_set("template").alias("likely"))
+    )
+
+
 def _runs(hits: DataFrame, row: list[str], least: float) -> DataFrame:
     """Shared bigrams close to each other, from the first to the last."""
     # Changed words leave gaps between a passage's shared bigrams, as many as the bound allows.
@@ -176,7 +193,9 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
 
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     row = ["doc_id", "text_hash", "template", "license", "size"]
-    hits = _bigrams(rows).join(known, "bigram").dropDuplicates([*row, "place"]).select(*row, "bigram", "uses", "place")
+    likely = _likely(rows, known, least)
+    some = rows.alias("d").join(likely.alias("t"), same_row("d", "t")).select("d.*", "likely").dropDuplicates(["doc_id", "text_hash"])
+    hits = _bigrams(some).join(known, "bigram").where(F.array_contains("likely", F.col("template"))).select(*row, "bigram", "uses", "place")
     hits = written(hits, "license_words")
     length = F.col("last") - F.col("first") + 1
     dice = 2 * F.col("shared") / (length + F.col("size"))

@@ -177,6 +177,12 @@ def test_repeated_notices_count_each(spark):
     assert found == [["ISC"] * 2, ["MIT"] * 3, ["GPL-3.0"] * 2, ["MIT"] * 3, ["MIT"] * 2, ["MIT"] * 50]
 
 
+def test_few_shared_words_make_no_template_likely(spark):
+    known = spark.createDataFrame([(k, b, 10, 10) for k, b in enumerate(range(10))], "template int, bigram long, size int, different int")
+    docs = _docs(spark, ["the rights of the owner", None, "one"]).withColumn("text_hash", F.xxhash64("text"))
+    assert licenses._likely(docs, known, 0.8).count() == 0
+
+
 def test_held_out_languages(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     prototypes = language.learn_prototypes(docs.where("doc_id % 4 <> 2"))
