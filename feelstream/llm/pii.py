@@ -108,13 +108,17 @@ def identifiers(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, spans, content) of each row, as a written table.
 
     ``spans`` are ordered by kind, then start, and hold the words near each identifier.
-    ``content`` is the smallest hash of a word in a text with spans: near copies mostly share it.
+    ``content`` is a hash of the smallest and the largest hash of three words in a row, in a text
+    with spans: near copies mostly share it, different texts with the same common words don't.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.select("*", *(_found(F.col("text"), k).alias(k.kind) for k in IDENTIFIERS))
     spans = F.flatten(F.array_compact(F.array(*(_valid_spans(k, rank) for rank, k in enumerate(IDENTIFIERS)))))
-    content = F.array_min(F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)))
     rows = rows.select("doc_id", "text", spans.alias("spans"))
+    rows = rows.withColumn("words", F.when(F.size("spans") > 0, _words(F.col("text"))))
+    triples = F.transform("words", lambda w, k: F.xxhash64(w, F.get("words", k + 1), F.get("words", k + 2)))
+    rows = rows.withColumn("triples", triples)
+    content = F.xxhash64(F.array_min("triples"), F.array_max("triples"))
     return written(
         rows.select("doc_id", F.xxhash64("text").alias("text_hash"), "spans", F.when(F.size("spans") > 0, content).alias("content")),
         "identifiers",

@@ -78,6 +78,15 @@ def test_names_next_to_an_address_are_removed(spark):
     assert clean[0].endswith(" [TERM] [EMAIL]") and clean[1] == texts[1]
 
 
+def test_names_in_different_texts_of_the_same_words_are_removed(spark):
+    # Names and addresses are made up for the test.
+    rnd = random.Random(3)
+    common = ["".join(rnd.choices("abcdefghij", k=6)) for _ in range(300)]
+    texts = [" ".join(rnd.sample(common, 300)) + " Zoltan zoltan@example.org" * (i < 3) for i in range(100)]
+    clean = {r.doc_id: r.text for r in pii.sanitized(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert all(clean[i].endswith(" [TERM] [EMAIL]") for i in range(3)) and clean[3] == texts[3]
+
+
 def test_trigram_queries():
     assert credentials.trigram_query("AKIA[A-Z]+") == [frozenset({"aki", "kia"})]
     assert credentials.trigram_query("(abc|xyz)d?e") == [frozenset({"abc", "bcd", "cde"}), frozenset({"abc", "bce"}), frozenset({"xyz", "yzd", "zde"}), frozenset({"xyz", "yze"})]
