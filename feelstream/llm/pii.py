@@ -135,36 +135,35 @@ def revealing_terms(
     least ``disclosure`` of the identifier's information content, seen in at least
     ``min_contexts`` documents that aren't copies of each other.
     """
+    total = F.broadcast(docs.agg(F.count("*").alias("total")))  # one row
     held = found.select("doc_id", "text_hash", "content", F.explode("spans").alias("s")).select(
         "doc_id", "text_hash", "content", F.col("s.kind").alias("kind"), F.lower("s.match").alias("value"), "s.near"
     )
     row, entity = F.struct("doc_id", "text_hash"), ["kind", "value"]
     shared = (
         held.select(*entity, "content", row.alias("row"), F.explode("near").alias("term"))
-        .where("length(term) > 2 and not term rlike '^[0-9]+$'")
+        .where("not term rlike '^([0-9]+|[a-z])$'")
         .where(~F.col("term").isin(TERM, *(k.kind for k in IDENTIFIERS)))  # name a kind, not a person
         .groupBy(*entity, "term")
         .agg(F.count_distinct("content").alias("contexts"), F.count_distinct("row").alias("both"))
         .where(F.col("contexts") >= min_contexts)
     )
-    shared = written(shared, "contexts")
     of_entity = held.groupBy(*entity).agg(F.count_distinct(row).alias("with_entity"))
+    near_any = held.select(row.alias("row"), F.explode("near").alias("term")).groupBy("term").agg(F.count_distinct("row").alias("with_term"))
+    information = F.log(F.col("total") / F.col("with_entity"))
+    mutual = F.log(F.col("both") * F.col("total") / (F.col("with_term") * F.col("with_entity")))
+    reveals = F.try_divide(mutual, information) >= disclosure
+    # A word is in at least as many documents as have it next to any identifier. Those that reveal
+    # too little by that count alone, such as common words, needn't be counted in all texts.
+    shared = shared.join(of_entity, entity).join(near_any, "term").crossJoin(total).where(reveals).drop("with_term")
+    shared = written(shared, "contexts")
     every = docs.where("text is not null").select(F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
     terms = shared.select("term").distinct()
     of_term = None
     for some in broadcast_slices(terms, "term"):
         counted = every.join(some, "term").groupBy("term").agg(F.count("*").alias("with_term"))
         of_term = counted if of_term is None else of_term.union(counted)
-    total = docs.agg(F.count("*").alias("total"))
-    information = F.log(F.col("total") / F.col("with_entity"))
-    mutual = F.log(F.col("both") * F.col("total") / (F.col("with_term") * F.col("with_entity")))
-    revealing = (
-        shared.join(of_entity, entity)
-        .join(of_term, "term")
-        .crossJoin(F.broadcast(total))  # one row
-        .where(F.try_divide(mutual, information) >= disclosure)
-        .select(*entity, "term")
-    )
+    revealing = shared.join(of_term, "term").where(reveals).select(*entity, "term")
     return held.join(revealing, entity).groupBy("doc_id", "text_hash").agg(F.collect_set("term").alias("terms"))
 
 

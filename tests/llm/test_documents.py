@@ -87,6 +87,18 @@ def test_names_in_different_texts_of_the_same_words_are_removed(spark):
     assert all(clean[i].endswith(" [TERM] [EMAIL]") for i in range(3)) and clean[3] == texts[3]
 
 
+def test_short_names_are_removed(spark):
+    # Names and addresses are made up for the test.
+    rnd = random.Random(4)
+    other = ["".join(rnd.choices("abcdefghij", k=6)) for _ in range(400)]
+    texts = [" ".join(rnd.sample(other, 20)) for _ in range(200)]
+    for k, name in enumerate(("Li", "Ng", "\u738b\u82b3", "\u738b")):
+        for i in range(k, 40, 8):
+            texts[i] += f" {name} person{k}@example.org"
+    clean = {r.doc_id: r.text for r in pii.sanitized(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert all(clean[i].endswith(" [TERM] [EMAIL]") for i in range(4)) and clean[4] == texts[4]
+
+
 def test_trigram_queries():
     assert credentials.trigram_query("AKIA[A-Z]+") == [frozenset({"aki", "kia"})]
     assert credentials.trigram_query("(abc|xyz)d?e") == [frozenset({"abc", "bcd", "cde"}), frozenset({"abc", "bce"}), frozenset({"xyz", "yzd", "zde"}), frozenset({"xyz", "yze"})]
