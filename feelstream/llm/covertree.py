@@ -44,7 +44,7 @@ def cover_tree(points: np.ndarray) -> list[Level]:
         order.append(new)
         gaps.append(near[new])
         near = np.minimum(near, np.linalg.norm(points - points[new], axis=1))
-    sizes = sorted({int((np.array(gaps) > radius).sum()) for radius in 2.0 ** np.arange(1, -6, -1)} | {len(order)})
+    sizes = sorted({int((np.array(gaps) > radius).sum()) for radius in 2.0 ** np.arange(1, -6, -1)} | {1, len(order)})  # one root, also if rounding puts opposite vectors over 2 apart
     levels, nodes = [], np.arange(n)  # from the bottom: the nodes that need a parent
     owner = np.arange(n)  # of each vector, among them
     for size in reversed(sizes):

@@ -37,3 +37,16 @@ def test_windows_hold_every_turn_once(spark):
     assert [t for r in rows for t in r.learned] == [text or "" for _, _, role, text in turns if role == "assistant"]
     assert any(r.repeated > 1 for r in rows) and all(r.text.startswith("### system: ") for r in rows)
     assert all(len(r.text) <= 4 * 200 for r in rows if len(r.turns) > 1)
+
+
+def test_vectors_opposite_to_the_first_are_linked():
+    rnd = np.random.default_rng(1)
+    tried = 0
+    for x in rnd.normal(size=(2000, 64)):
+        x = x / np.linalg.norm(x)
+        points = np.stack([x, -x, -x])
+        if np.linalg.norm(points - x, axis=1).max() > 2:  # by rounding
+            tried += 1
+            a, b = covertree.close_pairs(points, None, 0.98)
+            assert sorted(zip(a.tolist(), b.tolist(), strict=True)) in ([(1, 2)], [(2, 1)])
+    assert tried
