@@ -8,6 +8,7 @@ becomes smallest, which keeps every size of gap rare and so finds most gaps a pa
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -42,6 +43,8 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        special = [re.escape(t.content.lower()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = "|".join(special) or r"[^\s\S]"
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -63,7 +66,10 @@ class WordTokenizer:
 
     def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, as unsigned 32-bit numbers; null texts have none."""
-        plain = pc.ascii_lower(pc.fill_null(texts, ""))
+        texts = pc.fill_null(texts, "")
+        plain = pc.ascii_lower(texts)
+        # Special strings are found before the tokenizer lowers case: capitals make them ordinary text.
+        plain = pc.if_else(pc.match_substring_regex(plain, self.special), texts, plain)
         words = pc.ascii_split_whitespace(pc.replace_substring_regex(plain, _WORD_END, r"\1 \2\3"))
         coded = words.flatten().dictionary_encode()
         known = self._word_ids(coded.dictionary.to_pylist())

@@ -170,6 +170,17 @@ def test_token_counts_and_packing_equal_the_tokenizer(spark):
     assert len(end) < 1.05 * sum(lengths) / 16 + 5
 
 
+@needs_tokenizers
+def test_special_strings_in_capitals_are_ordinary_text():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    texts = ["One <|ENDOFTEXT|> Two.", "One <|endoftext|> Two.", "a<|EndOfText|>b <|endoftext|>", None]
+    expected = [Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in packing.WordTokenizer(path).ids(pa.array(texts))] == expected
+
+
 def test_licences(spark):
     mit = next(t for name, t in licenses.TEMPLATES if name == "MIT" and len(t) > 100)
     texts = ["words. Released under the MIT License. More words", "# " + mit.replace(" ", "\n# ", 30).replace("deal", "work"), "the License of the Software", None]
