@@ -11,12 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feelstream.llm import covertree, credentials, decontaminate, language, licenses, packing, pii, simhash, tokens
+from feelstream.llm import alignment, covertree, credentials, decontaminate, divergence, language, licenses, packing, pii, simhash, tokens, windows
 from feelstream.llm.spans import spans_text
 
-PACKING_TOKENIZER, COUNTING_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
+PACKING_TOKENIZER, COUNTING_TOKENIZER, PIECE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 4096
 CONTEXT_TOKENS = 512
+WINDOW_TOKENS = 2048
 
 
 def tokenizer_path(name: str) -> str:
@@ -114,3 +115,20 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_distinct("passages.license")), ",").alias("licenses"),
         F.array_max("passages.dice").alias("best_dice"),
     )
+
+
+def packed_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in context windows of 2048 tokens."""
+    packed = windows.pack_windows(_documents(spark, folder), tokenizer_path(COUNTING_TOKENIZER), WINDOW_TOKENS)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How each language's sources differ from one another, and which terms set each apart."""
+    return divergence.source_divergence(_documents(spark, folder), ranks=200, least_docs=3)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens correspond under two tokenizers, and how usual that is in the corpus."""
+    paths = tokenizer_path(COUNTING_TOKENIZER), tokenizer_path(PIECE_TOKENIZER)
+    return alignment.link_agreement(_documents(spark, folder), *paths)

@@ -29,6 +29,21 @@ def broadcast_slices(df: DataFrame, key: str, rows: int = BROADCAST_ROWS) -> lis
     return [F.broadcast(df.where(F.pmod(F.xxhash64(key), F.lit(n)) == i)) for i in range(n)]
 
 
+def frequency_cut(df: DataFrame, column: str, rows: int) -> int:
+    """A number such that at most ``rows`` rows of ``df`` have it or more in ``column``.
+
+    ``column`` holds whole numbers from 1 on; 1 means that all rows fit. Only counts of a few
+    hundred ranges of numbers reach the driver.
+    """
+    ranges = df.groupBy(F.floor(F.log2(column) * 8).alias("range")).agg(F.count("*").alias("n"), F.max(column).alias("most"))
+    held = 0
+    for r in sorted(ranges.collect(), key=lambda r: -r["range"]):
+        held += r["n"]
+        if held > rows:
+            return r["most"] + 1
+    return 1
+
+
 def same_row(a: str, b: str) -> Column:
     """Joins the aliases ``a`` and ``b`` on equal ``doc_id`` (nulls too) and ``text_hash``."""
     ids = F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id"))
