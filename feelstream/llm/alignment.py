@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feelstream.llm.bytelevel import byte_level_tokenizer
-from feelstream.llm.tables import BROADCAST_ROWS, frequency_cut, written
+from feelstream.llm.tables import BROADCAST_ROWS, frequency_cut, text_slices, written
 
-# Text characters that a task tokenizes and aligns at once, unless a single text is longer.
-_CHARS_AT_ONCE = 4_000_000
+# Text that a task tokenizes and aligns at once.
+_BYTES_AT_ONCE = 2_000_000
 # Long documents are dealt into stretches of about so many A tokens, to keep the steps few.
 _STRETCH = 512
 # Groups with more links than this have them counted by distinct ids, not one by one.
@@ -196,13 +196,8 @@ def align_documents(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(a_path, b_path)
         for batch in batches:
-            doc_ids, texts = (c.to_pylist() for c in batch.columns)
-            at = chars = 0
-            for k, text in enumerate(texts, 1):
-                chars += len(text or "")
-                if chars >= _CHARS_AT_ONCE or k == len(texts):
-                    yield aligner.align(doc_ids[at:k], texts[at:k])
-                    at, chars = k, 0
+            for rows in text_slices(batch, "text", _BYTES_AT_ONCE):
+                yield aligner.align(*(c.to_pylist() for c in rows.columns))
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _ALIGNED)
 

@@ -19,9 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feelstream.llm.tables import written
+from feelstream.llm.tables import text_slices, written
 
 _SCALE = 1_000_000_000
+# Text that a task counts at once.
+_BYTES_AT_ONCE = 8_000_000
 # ASCII letters in lower case; other ASCII signs separate terms; bytes of other letters stay.
 _TERM_BYTES = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)).lower()
 
@@ -36,28 +38,32 @@ def _terms(texts: pa.Array) -> pa.ListArray:
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(lang, source, term, uses, docs) of each batch of (lang, source, text)."""
     for batch in batches:
-        lang, source = (c.dictionary_encode() for c in batch.columns[:2])
-        group = lang.indices.to_numpy().astype(np.int64) * max(1, len(source.dictionary)) + source.indices.to_numpy()
-        _, first, group = np.unique(group, return_index=True, return_inverse=True)
-        found = _terms(batch.column(2))
-        coded = found.flatten().dictionary_encode()
-        size = max(1, len(coded.dictionary))
-        row = np.repeat(np.arange(len(batch)), np.diff(found.offsets.to_numpy()))
-        in_row, uses = np.unique(row * size + coded.indices.to_numpy(), return_counts=True)
-        row, term = np.divmod(in_row, size)
-        cells, cell = np.unique(group[row] * size + term, return_inverse=True)
-        group, term = np.divmod(cells, size)
-        where = pa.array(first[group])
-        counted = pa.RecordBatch.from_arrays(
-            [
-                *(c.take(where) for c in batch.columns[:2]),
-                coded.dictionary.take(pa.array(term)),
-                pa.array(np.bincount(cell, uses, len(cells)).astype(np.int64)),
-                pa.array(np.bincount(cell, minlength=len(cells)).astype(np.int64)),
-            ],
-            ["lang", "source", "term", "uses", "docs"],
-        )
-        yield counted.filter(pc.not_equal(counted.column("term"), ""))
+        yield from map(_count_slice, text_slices(batch, "text", _BYTES_AT_ONCE))
+
+
+def _count_slice(rows: pa.RecordBatch) -> pa.RecordBatch:
+    lang, source = (c.dictionary_encode() for c in rows.columns[:2])
+    group = lang.indices.to_numpy().astype(np.int64) * max(1, len(source.dictionary)) + source.indices.to_numpy()
+    _, first, group = np.unique(group, return_index=True, return_inverse=True)
+    found = _terms(rows.column("text"))
+    coded = found.flatten().dictionary_encode()
+    size = max(1, len(coded.dictionary))
+    row = np.repeat(np.arange(len(rows)), np.diff(found.offsets.to_numpy()))
+    in_row, uses = np.unique(row * size + coded.indices.to_numpy(), return_counts=True)
+    row, term = np.divmod(in_row, size)
+    cells, cell = np.unique(group[row] * size + term, return_inverse=True)
+    group, term = np.divmod(cells, size)
+    where = pa.array(first[group])
+    counted = pa.RecordBatch.from_arrays(
+        [
+            *(c.take(where) for c in rows.columns[:2]),
+            coded.dictionary.take(pa.array(term)),
+            pa.array(np.bincount(cell, uses, len(cells)).astype(np.int64)),
+            pa.array(np.bincount(cell, minlength=len(cells)).astype(np.int64)),
+        ],
+        ["lang", "source", "term", "uses", "docs"],
+    )
+    return counted.filter(pc.not_equal(counted.column("term"), ""))
 
 
 def _share(uses: str, total: str) -> Column:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +34,17 @@ def broadcast_slices(df: DataFrame, key: str, rows: int = BROADCAST_ROWS) -> lis
     return [F.broadcast(df.where(F.pmod(F.xxhash64(key), F.lit(n)) == i)) for i in range(n)]
 
 
+def text_slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices whose texts have ``size`` bytes or little more, so that memory is bounded."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64)
+    at = 0
+    while at < len(batch):
+        done = ends[at - 1] if at else 0
+        stop = min(int(np.searchsorted(ends, done + size)) + 1, len(batch))
+        yield batch.slice(at, stop - at)
+        at = stop
+
+
 def frequency_cut(df: DataFrame, column: str, rows: int) -> int:
     """A number such that at most ``rows`` rows of ``df`` have it or more in ``column``.
 
