@@ -16,12 +16,13 @@ from __future__ import annotations
 import argparse
 import logging
 
-from feelstream.operators.classifier import fit_classifier, load_model, save_model, training_rows
+from feelstream.operators.classifier import load_model
 from feelstream.operators.profiles import type_profiles
 from feelstream.session import build_session
-from feelstream.sources.tables import read_corpus, read_user_profiles
+from feelstream.sources.tables import read_user_profiles
 from feelstream.sources.topics import file_stream, kafka_stream
 from feelstream.streaming import jobs
+from feelstream.streaming.project import train_model
 from feelstream.streaming.sinks import JdbcAppendSink
 
 
@@ -39,9 +40,7 @@ def _messages(args) -> dict[str, str]:
 
 def train(args) -> None:
     spark = build_session(app_name="feelstream-train")
-    corpus = read_corpus(spark, args.corpus, fmt=args.format)
-    model = fit_classifier(training_rows(corpus))
-    save_model(model, args.model)
+    train_model(spark, args.corpus, args.model, fmt=args.format)
     logging.info("model saved at %s", args.model)
 
 

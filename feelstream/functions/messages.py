@@ -103,6 +103,11 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(_EVENT_TIME_RE), with_zone.try_cast("timestamp"))
 
 
+def utc_date(ts: Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def format_event_time(ts: Column) -> Column:
     """Wire format of an event time: yyyy-MM-dd HH:mm:ss in UTC, fractions dropped.
 

@@ -74,14 +74,18 @@ def training_rows(corpus: DataFrame, n_classes: int = len(EMOTION_NAMES)) -> Dat
     return corpus.where(F.col("text").isNotNull() & F.col("label").isin(*range(n_classes)))
 
 
+def labelled(rows: DataFrame, settings: ClassifierSettings = ClassifierSettings()) -> DataFrame:
+    """``text`` and ``label``, whose metadata name the classes: a model knows those without rows, too."""
+    classes = {"ml_attr": {"type": "nominal", "name": "label", "vals": list(settings.class_names)}}
+    return rows.select("text", F.col("label").alias("label", metadata=classes))
+
+
 def fit_classifier(training: DataFrame, settings: ClassifierSettings = ClassifierSettings()) -> PipelineModel:
     """Fit the pipeline on every training row (repeats count each time).
 
     The corpus is persisted for the duration of the fit: IDF and the optimizer both re-read it.
     """
-    # The label column names its classes: the model knows those without rows, too.
-    classes = {"ml_attr": {"type": "nominal", "name": "label", "vals": list(settings.class_names)}}
-    data = training.select("text", F.col("label").alias("label", metadata=classes)).persist(StorageLevel.MEMORY_AND_DISK)
+    data = labelled(training, settings).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return build_pipeline(settings).fit(data)
     finally:

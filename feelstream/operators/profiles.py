@@ -9,13 +9,14 @@ from feelstream.functions.profiles import is_ascii_digits, profile_date
 from feelstream.schemas import PROFILE_FIELDS
 
 
-def type_profiles(raw: DataFrame) -> DataFrame:
-    """Profiles with Birthday and Registration_date as dates; other fields unchanged."""
+def type_profiles(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Profiles with Birthday and Registration_date as dates; other fields and ``keep`` unchanged."""
     return raw.select(
         *[
             profile_date(F.col(c)).alias(c) if c in ("Birthday", "Registration_date") else F.col(c)
             for c in PROFILE_FIELDS
-        ]
+        ],
+        *keep,
     )
 
 

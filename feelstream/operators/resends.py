@@ -1,56 +1,88 @@
-"""Producer re-send removal without per-value sorting or Python state.
+"""Producer re-send removal whose result doesn't depend on how the log is cut into batches.
 
 A message is dropped when an earlier message (by log time, partition, offset) carried the same
 non-empty value at most ``delay`` before it. Messages are grouped by (value, log-time bucket of
-width ``delay``): inside one bucket every message but the first has an earlier copy less than
-``delay`` before it, so only each bucket's first message needs a check, against the last copy of
-the previous bucket and the last copy seen by earlier micro-batches. All steps are partial
-aggregates and equi-joins, so a value sent millions of times is reduced map-side.
+width ``delay``): within a bucket every message but the first has an earlier copy less than
+``delay`` before it, so only the first needs a check, against the last of the previous bucket.
+
+First and last message of a bucket can be merged from any pieces of the log. They are the state that
+one batch hands to the next, and hold as much for a value sent once as for one sent a million times.
+A decision is final once no earlier message can come any more, ``delay`` after it in log time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-STATE_DDL = "value binary, last_us bigint"
-
-
-def keep_first_sends(messages: DataFrame, delay_seconds: int = 600, prior_state: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(kept messages, new state) for distinct messages with columns partition, offset,
-    timestamp, value. Kept rows: partition, offset, log_time, value_text.
-
-    ``prior_state`` (value, last_us) holds the latest log time of values seen before; the new
-    state keeps the values whose last copy is within ``delay_seconds`` of the newest message.
-    """
-    delay_us = delay_seconds * 1_000_000
-    m = messages.select("partition", "offset", F.col("timestamp").alias("log_time"), "value").withColumn(
-        "_us", F.unix_micros("log_time")
-    )
-    passthrough = F.col("value").isNull() | (F.length("value") == 0)
-    always = m.where(passthrough)
-    sends = m.where(~passthrough).withColumn("_b", F.floor(F.col("_us") / delay_us))
-    buckets = sends.groupBy("value", "_b").agg(
-        F.min(F.struct("_us", "partition", "offset", "log_time")).alias("first"), F.max("_us").alias("last_us")
-    )
-    previous = buckets.select("value", (F.col("_b") + 1).alias("_b"), F.col("last_us").alias("_prev_us"))
-    checked = buckets.join(previous, ["value", "_b"], "left")
-    prev = F.col("_prev_us")
-    if prior_state is not None:
-        checked = checked.join(prior_state.withColumnRenamed("last_us", "_state_us"), "value", "left")
-        # A late message isn't a re-send of one that follows it in the log.
-        prev = F.greatest(prev, F.when(F.col("_state_us") <= F.col("first._us"), F.col("_state_us")))
-    kept_sends = checked.where(prev.isNull() | (F.col("first._us") - prev > delay_us)).select(
-        F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"),
-        F.col("first.log_time").alias("log_time"), "value",
-    )
-    kept = always.select("partition", "offset", "log_time", "value").unionByName(kept_sends).select(
-        "partition", "offset", "log_time", F.col("value").cast("string").alias("value_text")
-    )
-    seen = buckets.select("value", "last_us")
-    if prior_state is not None:
-        seen = seen.unionByName(prior_state.select("value", "last_us"))
-    # A batch without messages leaves the newest time, and so the state, as they were.
-    newest = seen.select(F.max("last_us")).scalar()
-    state = seen.groupBy("value").agg(F.max("last_us").alias("last_us")).where(F.col("last_us") >= newest - F.lit(delay_us))
-    return kept, state
+# ``first`` is the first message with the value in the bucket; its value is kept with it.
+STATE_DDL = (
+    "key string, bucket bigint, first struct<us: bigint, partition: int, offset: bigint, log_time: timestamp, value: binary>, last_us bigint"
+)
+
+
+def _micros(delay_seconds: int) -> int:
+    return delay_seconds * 1_000_000
+
+
+def send_buckets(messages: DataFrame, delay_seconds: int = 600) -> DataFrame:
+    """``STATE_DDL`` rows for messages with partition, offset, timestamp and value."""
+    us = F.unix_micros("timestamp")
+    # Nothing is a re-send of a null or empty value; only an exported copy of the message is equal to it.
+    itself = F.concat_ws("/", "partition", "offset")
+    key = F.when(F.length("value") > 0, F.sha2("value", 256)).otherwise(itself)
+    first = F.struct(us.alias("us"), "partition", "offset", F.col("timestamp").alias("log_time"), "value")
+    return _merged(messages.select(key.alias("key"), F.floor(us / _micros(delay_seconds)).alias("bucket"), first.alias("first"), us.alias("last_us")))
+
+
+def _merged(buckets: DataFrame) -> DataFrame:
+    return buckets.groupBy("key", "bucket").agg(F.min("first").alias("first"), F.max("last_us").alias("last_us"))
+
+
+def _kept(buckets: DataFrame, delay_seconds: int) -> DataFrame:
+    """The first messages of those buckets that no earlier copy makes a re-send."""
+    previous = buckets.select("key", (F.col("bucket") + 1).alias("bucket"), F.col("last_us").alias("previous_us"))
+    checked = buckets.join(previous, ["key", "bucket"], "left")
+    alone = F.col("previous_us").isNull() | (F.col("first.us") - F.col("previous_us") > _micros(delay_seconds))
+    return checked.where(alone).select("first.*")
+
+
+def _delivered(kept: DataFrame) -> DataFrame:
+    return kept.select("partition", "offset", "log_time", F.col("value").cast("string").alias("value_text"))
+
+
+def settled_before(state: DataFrame, delay_seconds: int = 600) -> Column:
+    """The log time (in microseconds) before which all decisions are final; null for an empty state."""
+    newest = state.agg(F.max("last_us")).first()[0]
+    return F.lit(None if newest is None else newest - _micros(delay_seconds)).cast("bigint")
+
+
+def in_time(settled: Column) -> Column:
+    """Whether a message is new enough to be compared; ``settled`` is the last batch's ``settled_before``."""
+    return F.coalesce(F.unix_micros("timestamp") >= settled, F.lit(True))
+
+
+def merge_sends(messages: DataFrame, state: DataFrame, delay_seconds: int = 600) -> DataFrame:
+    """``state`` with a batch of messages added that are all ``in_time``."""
+    return _merged(send_buckets(messages, delay_seconds).unionByName(state))
+
+
+def newly_final(merged: DataFrame, settled: Column, delay_seconds: int = 600) -> DataFrame:
+    """Kept messages whose decision became final with the last batch: partition, offset, log_time, value_text."""
+    us = F.col("us")
+    return _delivered(_kept(merged, delay_seconds).where((us < settled_before(merged, delay_seconds)) & F.coalesce(us >= settled, F.lit(True))))
+
+
+def still_open(merged: DataFrame, delay_seconds: int = 600) -> DataFrame:
+    """Kept messages that a copy from before them could still make a re-send."""
+    return _delivered(_kept(merged, delay_seconds).where(F.col("us") >= settled_before(merged, delay_seconds)))
+
+
+def too_late(messages: DataFrame, settled: Column) -> DataFrame:
+    """Messages that come too late to be compared; they are kept."""
+    return _delivered(messages.where(~in_time(settled)).withColumnRenamed("timestamp", "log_time"))
+
+
+def recent(merged: DataFrame, delay_seconds: int = 600) -> DataFrame:
+    """The part of the state that later batches need: values of the last two delays."""
+    return merged.where(F.col("last_us") >= settled_before(merged, delay_seconds) - _micros(delay_seconds))

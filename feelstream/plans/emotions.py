@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from feelstream.functions.emotions import name_emotion
 from feelstream.functions.messages import encode_json, format_event_time
 from feelstream.functions.profiles import age_band, age_in_years
+from feelstream.operators.classifier import score, training_rows
 from feelstream.operators.enrich import enriched_rows
+from feelstream.operators.messages import filter_topic, parse_comments
 from feelstream.operators.sinks import publish_files, write_table
 from feelstream.plans import inputs
 
-from feelstream.schemas import ENRICHED_COLUMNS
+from feelstream.schemas import EMOTION_NAMES, ENRICHED_COLUMNS
 from feelstream.session import new_scratch_path
 
 
@@ -28,6 +30,40 @@ def enrich_comment_table(spark: SparkSession, folder: str, target: str | None =
     return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
 
 
+def enrich_without_resends(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The enriched-comments table with each payload once, however often and far apart it was sent.
+
+    Payloads are the same if all their bytes are. The table replaces an earlier run in the same place.
+    """
+    nowhere = [F.lit(None).cast(kind).alias(c) for c, kind in (("partition", "int"), ("offset", "bigint"), ("timestamp", "timestamp"))]
+    payloads = filter_topic(inputs.comment_log(spark, folder)).select("value").distinct()
+    comments = parse_comments(payloads.select("value", *nowhere)).where(F.col("user_id").isNotNull())
+    path = target or new_scratch_path(spark, "tables/enriched_payloads")
+    write_table(enriched_rows(inputs.profiles(spark, folder), score(inputs.model(spark, folder)[1], comments)), path)
+    return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
+
+
+def emotion_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's predicted-emotion shares of comments beside the corpus's label shares.
+
+    Every day has a row for each emotion, also for those that no comment has.
+    """
+    comments = inputs.scored_comments(spark, folder, "event_time").where(F.col("text").isNotNull() & F.col("event_time").isNotNull())
+    counts = comments.groupBy(inputs.utc_date(F.col("event_time")).alias("day"), "emotion").agg(F.count("*").alias("n"))
+    per_day = counts.groupBy("day").agg(F.sum("n").alias("n_day"), F.map_from_entries(F.collect_list(F.struct("emotion", "n"))).alias("n"))
+    labels = training_rows(inputs.corpus(spark, folder)).groupBy("label").agg(F.count("*").alias("n_rows"))
+    classes = spark.range(len(EMOTION_NAMES)).select(F.col("id").alias("label")).join(labels, "label", "left").na.fill(0, ["n_rows"])
+    # Six rows, and at most one row per day: small whatever the input.
+    shares = classes.select(name_emotion(F.col("label")).alias("emotion"), (F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy())).alias("corpus_share"))
+    return (
+        per_day.select("day", "n_day", "n", F.explode(F.array(*map(F.lit, EMOTION_NAMES))).alias("emotion"))
+        .join(F.broadcast(shares), "emotion")
+        .withColumn("n_comments", F.coalesce(F.try_element_at("n", F.col("emotion")), F.lit(0)))
+        .withColumn("comment_share", F.col("n_comments") / F.col("n_day"))
+        .select("day", "emotion", "n_comments", "n_day", "comment_share", "corpus_share", (F.col("comment_share") - F.col("corpus_share")).alias("drift"))
+    )
+
+
 def _with_share(df: DataFrame, group: str, count_col: str) -> DataFrame:
     # Each group holds at most one row per emotion, so this window partition is bounded.
     return df.withColumn("share", F.col(count_col) / F.sum(count_col).over(Window.partitionBy(group)))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feelstream.functions.messages import utc_date as utc_date
 from feelstream.operators.classifier import emotion_model, score
 from feelstream.operators.messages import comment_messages, distinct_messages, filter_topic, parse_comments
 from feelstream.operators.profiles import type_profiles
+from feelstream.schemas import ADDITION_SCHEMA, CHANGE_SCHEMA
 from feelstream.sources.tables import read_comment_log, read_corpus, read_user_profiles, table_path
 
 
@@ -42,10 +44,19 @@ def profiles(spark: SparkSession, folder: str) -> DataFrame:
     return type_profiles(raw_profiles(spark, folder))
 
 
+def profile_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(CHANGE_SCHEMA).parquet(table_path(folder, "profile_changes"))
+
+
 def corpus(spark: SparkSession, folder: str) -> DataFrame:
     return read_corpus(spark, table_path(folder, "emotion_corpus"))
 
 
+def corpus_additions(spark: SparkSession, folder: str) -> DataFrame:
+    """Judgements given after the corpus was made, once each."""
+    return spark.read.schema(ADDITION_SCHEMA).parquet(table_path(folder, "corpus_additions")).distinct()
+
+
 def model(spark: SparkSession, folder: str):
     """(path, fitted model) of the emotion classifier trained on the folder's corpus."""
     return emotion_model(spark, table_path(folder, "emotion_corpus"))
@@ -58,8 +69,3 @@ def scored_comments(spark: SparkSession, folder: str, *columns: str) -> DataFram
     on the emotion would run the model twice.
     """
     return score(model(spark, folder)[1], comments(spark, folder, *(("text", *columns) if columns else ())))
-
-
-def utc_date(ts) -> F.Column:
-    """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feelstream.functions.profiles import age_band, age_in_years, canonical_id
 from feelstream.operators import profiles as ops
 from feelstream.operators.enrich import join_users
+from feelstream.operators.profile_history import versions
 from feelstream.plans import inputs
 from feelstream.schemas import PROFILE_FIELDS
 from feelstream.plans.reference_ctes import PARSED_COMMENTS_CTE, TYPED_PROFILES_CTE, profile_date_sql
@@ -28,6 +29,11 @@ def dedupe_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return ops.dedupe_profiles(inputs.profiles(spark, folder))
 
 
+def profile_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile change log as dated versions: exactly one of an id's holds at any time."""
+    return versions(inputs.profile_changes(spark, folder))
+
+
 def joined_comments(spark: SparkSession, folder: str) -> DataFrame:
     return join_users(inputs.profiles(spark, folder), inputs.comments(spark, folder), extra=("partition", "offset"))
 
@@ -154,6 +160,16 @@ def author_first_last_comment(spark: SparkSession, folder: str) -> DataFrame:
 
 TYPED_PROFILES_SQL = f"WITH {TYPED_PROFILES_CTE} SELECT * FROM typed_profiles"
 
+PROFILE_VERSIONS_SQL = f"""
+WITH changes AS (SELECT DISTINCT ON (change_id) * FROM profile_changes WHERE User_id IS NOT NULL),
+last AS (SELECT * FROM changes c WHERE NOT EXISTS
+  (SELECT 1 FROM changes d WHERE d.User_id = c.User_id AND d.changed_at = c.changed_at AND d.change_id > c.change_id))
+SELECT User_id, change_id, changed_at AS valid_from,
+  (SELECT min(n.changed_at) FROM last n WHERE n.User_id = last.User_id AND n.changed_at > last.changed_at) AS valid_to,
+  Name, Email, Gender, {profile_date_sql("Birthday")} AS Birthday, Location, Phone_number,
+  {profile_date_sql("Registration_date")} AS Registration_date
+FROM last"""
+
 PROFILE_PROBLEMS_SQL = f"""
 WITH r AS (SELECT *, count(*) FILTER (WHERE User_id IS NOT NULL) OVER (PARTITION BY User_id) AS n FROM user_profiles),
 bad AS (SELECT *,

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feelstream.functions.text import kept_tokens, tokens
 from feelstream.operators.classifier import training_rows
 from feelstream.operators.features import document_frequency, hashing_tf_rows, tf_idf_rows, token_rows
 from feelstream.plans import inputs
@@ -36,6 +37,34 @@ def tf_idf_features(spark: SparkSession, folder: str) -> DataFrame:
     return tf_idf_rows(hashing_tf(spark, folder), idf).select("partition", "offset", "bucket", "weight")
 
 
+def trending_terms_by_day(spark: SparkSession, folder: str, top: int = 20, days: int = 7) -> DataFrame:
+    """The terms whose share of a day's comments rose most above that of the ``days`` days before.
+
+    A comment counts once for each of its kept tokens. Days without comments, or without any in
+    the days before, aren't reported. Equal rises are ranked by term in code point order.
+    """
+    comments = inputs.comments(spark, folder, "text", "event_time").where(F.col("text").isNotNull() & F.col("event_time").isNotNull())
+    return rising_terms(comments.select(inputs.utc_date(F.col("event_time")).alias("day"), "text"), top, days)
+
+
+def rising_terms(texts: DataFrame, top: int, days: int) -> DataFrame:
+    """``trending_terms_by_day`` for the columns ``day`` and ``text``."""
+    # The null term counts the day's comments.
+    terms = F.array_append(F.array_distinct(kept_tokens(tokens(F.col("text")))), F.lit(None).cast("string"))
+    counts = texts.select("day", F.explode(terms).alias("term")).groupBy("day", "term").agg(F.count("*").alias("n"))
+    # A term has one row per day at most, so no window partition is large.
+    before = Window.partitionBy("term").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    counts = counts.withColumn("n_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    totals = counts.where("term is null and n_before > 0").select("day", F.col("n").alias("n_day"), F.col("n_before").alias("n_days_before"))
+    shares = counts.where("term is not null").join(totals, "day").select(
+        "day", "term", F.col("n").alias("n_comments"), (F.col("n") / F.col("n_day")).alias("share"), (F.col("n_before") / F.col("n_days_before")).alias("baseline")
+    )
+    rising = shares.withColumn("rise", F.round(F.col("share") - F.col("baseline"), 9)).where("rise > 0")
+    order = Window.partitionBy("day").orderBy(F.desc("rise"), "term")
+    ranked = rising.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select("day", "rank", "term", "n_comments", "share", "baseline", "rise")
+
+
 # Reference SQL (DuckDB) for the queries above.
 
 TOKENS_SQL = f"""WITH {PARSED_COMMENTS_CTE},

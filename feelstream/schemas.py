@@ -54,9 +54,15 @@ PROFILE_FIELDS = (
 )
 PROFILE_TEXT_SCHEMA = StructType([StructField(f, StringType()) for f in PROFILE_FIELDS])
 
+# The log of profile changes: each row holds the whole profile from then on.
+CHANGE_SCHEMA = StructType([StructField("change_id", LongType()), StructField("changed_at", TimestampType()), *PROFILE_TEXT_SCHEMA.fields])
+
 # Labelled training corpus.
 CORPUS_SCHEMA = StructType([StructField("text", StringType()), StructField("label", LongType())])
 
+# Texts labelled after the corpus was made, one row per judgement.
+ADDITION_SCHEMA = StructType([StructField("addition_id", LongType()), StructField("labelled_at", TimestampType()), *CORPUS_SCHEMA.fields])
+
 # The enriched-comments table: 14 nullable columns, no key.
 ENRICHED_SCHEMA = StructType(
     [

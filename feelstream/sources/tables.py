@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 from feelstream.schemas import CORPUS_SCHEMA, ENVELOPE_SCHEMA, PROFILE_FIELDS, PROFILE_TEXT_SCHEMA
 
 
+# Comma-separated files in which quotes are doubled inside quoted text, which may hold commas and
+# line breaks. A quoted empty field is an empty text, a bare one is null. As lines can't be told from
+# line breaks in texts without reading from the start, one task reads a file; split large tables over several.
+CSV_OPTIONS = {"mode": "PERMISSIVE", "multiLine": True, "escape": '"', "nullValue": "\0null"}
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of one exported table inside a data folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -23,10 +29,11 @@ def read_user_profiles(spark: SparkSession, path: str, fmt: str = "parquet") ->
     """The users file with its eight columns bound by position under an all-text schema.
 
     ``fmt='csv'`` reads a users CSV with a header line, binding columns by position: short lines
-    keep their missing trailing fields null and extra fields are dropped.
+    keep their missing trailing fields null and extra fields are dropped. Texts come through unchanged,
+    see ``CSV_OPTIONS``.
     """
     if fmt == "csv":
-        return spark.read.csv(path, header=True, schema=PROFILE_TEXT_SCHEMA, mode="PERMISSIVE")
+        return spark.read.csv(path, header=True, schema=PROFILE_TEXT_SCHEMA, **CSV_OPTIONS)
     raw = spark.read.parquet(path)
     # Bind by position, whatever the stored column names are.
     cols = [F.col(f"`{c}`").cast("string").alias(n) for c, n in zip(raw.columns, PROFILE_FIELDS)]
@@ -42,6 +49,6 @@ def read_corpus(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     if fmt == "json":
         return spark.read.schema(CORPUS_SCHEMA).json(path)
     if fmt == "csv":
-        return spark.read.csv(path, header=True, schema=CORPUS_SCHEMA)
+        return spark.read.csv(path, header=True, schema=CORPUS_SCHEMA, **CSV_OPTIONS)
     raw = spark.read.parquet(path)
     return raw.select(F.col("text").cast("string"), F.col("label").cast("bigint"))

@@ -11,21 +11,27 @@ Kafka topic, which has none, and keeps no state for it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feelstream.operators.classifier import score
+from feelstream.operators import resends
+from feelstream.operators.classifier import load_model, score
 from feelstream.operators.enrich import enriched_batch
 from feelstream.operators.messages import bad_messages, comment_messages, parse_comments
-from feelstream.operators.resends import STATE_DDL, keep_first_sends
+from feelstream.operators.model_versions import published_models
+from feelstream.operators.profile_history import enriched_with_history, versions
 from feelstream.schemas import COMMENT_TOPIC
-from feelstream.streaming.sinks import BatchTableSink, batch_folder, write_batch
+from feelstream.streaming.sinks import BatchTableSink, read_batches, write_batch
 
 DEFAULT_INTERVAL = "5 seconds"
 WATERMARK_DELAY = "10 minutes"
+SCORED_BY_VERSION = "partition int, offset bigint, log_time timestamp, model_day date, text string, emotion string"
+# Messages as the re-send filter delivers them.
+DELIVERED = "partition int, offset bigint, log_time timestamp, value_text string"
 
 
 def _start(df: DataFrame, sink: Callable, checkpoint: str, available_now: bool, interval: str, mode: str = "append") -> StreamingQuery:
@@ -47,16 +53,17 @@ def scored_comment_stream(log: DataFrame, model: PipelineModel, topic: str = COM
 class EnrichingSink:
     """Joins the scored comments of each micro-batch to the profiles and hands the rows to ``sink``.
 
-    ``load_profiles`` runs at every micro-batch."""
+    ``load_profiles`` runs at every micro-batch; ``join`` takes the profiles and the comments."""
 
-    def __init__(self, sink: Callable, load_profiles: Callable[[SparkSession], DataFrame]):
+    def __init__(self, sink: Callable, load_profiles: Callable[[SparkSession], DataFrame], join: Callable = enriched_batch):
         self.sink = sink
         self.load_profiles = load_profiles
+        self.join = join
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            self.sink(enriched_batch(self.load_profiles(batch.sparkSession), batch), batch_id)
+            self.sink(self.join(self.load_profiles(batch.sparkSession), batch), batch_id)
         finally:
             batch.unpersist()
 
@@ -86,6 +93,18 @@ def start_enrich_refreshing(log: DataFrame, model: PipelineModel, load_profiles:
     return _start(scored_comment_stream(log, model, topic, copies), sink, checkpoint, available_now, interval)
 
 
+def start_enrich_with_history(log: DataFrame, model: PipelineModel, load_changes: Callable[[SparkSession], DataFrame],
+                              table: str, checkpoint: str, available_now: bool = False, interval: str = DEFAULT_INTERVAL,
+                              topic: str = COMMENT_TOPIC, copies: str = "exact") -> StreamingQuery:
+    """Enrich each comment with its author's profile as it was when the comment was written.
+
+    The log of profile changes is read again at every micro-batch, so changes logged while the
+    stream runs count from the next batch on. They never alter rows of comments written before them.
+    """
+    sink = EnrichingSink(BatchTableSink(table), lambda spark: versions(load_changes(spark)), enriched_with_history)
+    return _start(scored_comment_stream(log, model, topic, copies), sink, checkpoint, available_now, interval)
+
+
 def start_classify(log: DataFrame, model: PipelineModel, table: str, checkpoint: str, show_rows: int = 20,
                    available_now: bool = False, interval: str = DEFAULT_INTERVAL, 
                  topic: str = COMMENT_TOPIC, copies: str = "exact") -> StreamingQuery:
@@ -95,6 +114,53 @@ def start_classify(log: DataFrame, model: PipelineModel, table: str, checkpoint:
     return _start(scored, BatchTableSink(table, show_rows=show_rows), checkpoint, available_now, interval)
 
 
+class VersionedScoringSink:
+    """Scores each message of a micro-batch with the model that holds at its log time.
+
+    The registry is read at every micro-batch, so a model published meanwhile is taken up without
+    a restart. Models are loaded once each.
+    """
+
+    def __init__(self, sink: Callable, registry: str):
+        self.sink = sink
+        self.registry = registry
+        self.loaded: dict[str, PipelineModel] = {}
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            self.sink(self.scored(batch), batch_id)
+        finally:
+            batch.unpersist()
+
+    def scored(self, batch: DataFrame) -> DataFrame:
+        us = F.unix_micros("log_time")
+        earliest, latest = batch.agg(F.min(us), F.max(us)).first()
+        versions = published_models(batch.sparkSession, self.registry)
+        parts = []
+        for version, following in zip(versions, [*versions[1:], None]):
+            begin, end = version.holds_from_us, following and following.holds_from_us
+            if earliest is None or begin is not None and begin > latest or end is not None and end <= earliest:
+                continue  # holds for no message of this batch
+            if version.path not in self.loaded:
+                self.loaded[version.path] = load_model(version.path, batch.sparkSession)
+            holds = F.lit(True) if begin is None else us >= begin
+            rows = batch.where(holds if end is None else holds & (us < end))
+            parts.append(score(self.loaded[version.path], rows).withColumn("model_day", F.lit(version.day).cast("date")))
+        empty = batch.sparkSession.createDataFrame([], SCORED_BY_VERSION)
+        return reduce(DataFrame.unionByName, [p.select(*empty.columns) for p in parts], empty)
+
+
+def start_score_with_versions(log: DataFrame, registry: str, table: str, checkpoint: str, available_now: bool = False,
+                              interval: str = DEFAULT_INTERVAL, topic: str = COMMENT_TOPIC, copies: str = "exact") -> StreamingQuery:
+    """Score each comment with the model version that holds at its log time, whenever it is delivered.
+
+    A new version (see ``operators.model_versions``) never changes rows of messages logged before it holds.
+    """
+    comments = parse_comments(comment_messages(log, topic, copies)).select("partition", "offset", "log_time", "text")
+    return _start(comments, VersionedScoringSink(BatchTableSink(table), registry), checkpoint, available_now, interval)
+
+
 class LandingSink:
     """Writes parsed object messages to the landed table and the rest to a quarantine table."""
 
@@ -156,8 +222,6 @@ def start_latest_comment_per_author(log: DataFrame, table: str, checkpoint: str,
 
 def read_latest(spark: SparkSession, table: str, key: str, schema) -> DataFrame:
     """Compact an upsert log: for each key, the row of the highest batch id."""
-    from feelstream.streaming.sinks import read_batches
-
     rows = read_batches(spark, table, schema, keep_batch_id=True)  # schema: StructType or DDL
     cols = [c for c in rows.columns if c not in (key, "batch_id")]
     return rows.groupBy(key).agg(F.max_by(F.struct(*cols), "batch_id").alias("r")).select(key, *[F.col(f"r.`{c}`").alias(c) for c in cols])
@@ -212,39 +276,58 @@ def start_rate_alerts(log: DataFrame, table: str, checkpoint: str, window: str =
 
 
 class ResendDedupeSink:
-    """foreachBatch step of the re-send filter. The recent-values state of batch N is written
-    next to the output as ``state/batch_id=N`` and read back by batch N + 1, so a replayed
-    batch recomputes exactly the same rows and state."""
+    """foreachBatch step of the re-send filter.
+
+    Batch N writes the rows that became final to its own folder of the table, then its state to the
+    slot that batch N - 2 used. A replayed batch finds the state of the one before it unchanged, and readers
+    take the table up to the batch of the newest state.
+    """
 
     def __init__(self, table: str, state_root: str, delay_seconds: int):
         self.table = table
         self.state_root = state_root
         self.delay_seconds = delay_seconds
 
+    def _slot(self, batch_id: int) -> str:
+        return f"{self.state_root}/slot={batch_id % 2}"
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prior = None
-        if batch_id > 0:
-            prior = spark.read.schema(STATE_DDL).parquet(batch_folder(self.state_root, batch_id - 1))
-        batch = batch.dropDuplicates(["partition", "offset"]).persist()
+        spark, delay = batch.sparkSession, self.delay_seconds
+        prior = spark.read.schema(resends.STATE_DDL).parquet(self._slot(batch_id - 1)) if batch_id else spark.createDataFrame([], resends.STATE_DDL)
+        settled = resends.settled_before(prior, delay)
+        merged = resends.merge_sends(batch.where(resends.in_time(settled)), prior, delay).persist()
         try:
-            kept, state = keep_first_sends(batch, self.delay_seconds, prior)
-            write_batch(state, self.state_root, batch_id)
-            write_batch(kept, self.table, batch_id)
+            final = resends.newly_final(merged, settled, delay).unionByName(resends.too_late(batch, settled))
+            write_batch(final, self.table, batch_id)
+            state = resends.recent(merged, delay).withColumn("written_by", F.lit(batch_id).cast("bigint"))
+            state.write.mode("overwrite").parquet(self._slot(batch_id))
         finally:
-            batch.unpersist()
+            merged.unpersist()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages so far without re-sends, including those whose decision is still open."""
+        states = spark.read.schema(f"{resends.STATE_DDL}, written_by bigint").parquet(f"{self.state_root}/slot=*")
+        last = states.agg(F.max("written_by")).first()[0]
+        final = read_batches(spark, self.table, DELIVERED, keep_batch_id=True).where(F.col("batch_id") <= F.lit(last)).drop("batch_id")
+        return final.unionByName(resends.still_open(states.where(F.col("written_by") == last), self.delay_seconds))
 
 
 def start_dedupe_resends(log: DataFrame, table: str, checkpoint: str, delay_seconds: int = 600,
-                         available_now: bool = False, interval: str = DEFAULT_INTERVAL, 
-                 topic: str = COMMENT_TOPIC, copies: str = "exact") -> StreamingQuery:
+                         available_now: bool = False, interval: str = DEFAULT_INTERVAL,
+                         topic: str = COMMENT_TOPIC) -> StreamingQuery:
     """Drop producer re-sends: a message is dropped when an earlier message (by log time,
     partition, offset) carried the same non-empty value at most ``delay_seconds`` before it.
 
-    The re-send state holds only values seen within the delay of the newest message (see
-    ``operators.resends``). Late messages, and null and empty values, always pass.
+    Rows reach the table when their decision is final, ``delay_seconds`` of log time later;
+    ``ResendDedupeSink.read`` adds the ones still open. The result is the same wherever batches are cut, as long as no
+    message comes more than ``delay_seconds`` of log time after a newer one of an earlier batch. Messages that
+    do are kept. The state, too, holds only values of twice that time.
     """
-    msgs = comment_messages(log, topic, copies)
-    sink = ResendDedupeSink(table, f"{checkpoint}/resend_state", delay_seconds)
-    return _start(msgs, sink, checkpoint, available_now, interval)
+    # Exported copies of a message are merged like re-sends, so no state is kept for them.
+    msgs = comment_messages(log, topic, copies="none")
+    return _start(msgs, resend_sink(table, checkpoint, delay_seconds), checkpoint, available_now, interval)
+
 
+def resend_sink(table: str, checkpoint: str, delay_seconds: int = 600) -> ResendDedupeSink:
+    """The sink of ``start_dedupe_resends`` for the same arguments, to read its table with."""
+    return ResendDedupeSink(table, f"{checkpoint}/resend_state", delay_seconds)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feelstream.plans import inputs
+from feelstream.plans.model import retrain_on_drift
 from feelstream.schemas import ENRICHED_SCHEMA
 from feelstream.session import new_scratch_path
 from feelstream.sources.tables import table_path
@@ -69,6 +70,18 @@ def stream_profile_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, run.table, ENRICHED_SCHEMA)
 
 
+ENRICHED_WITH_HISTORY = StructType.fromDDL("partition int, offset bigint, change_id bigint").fields + ENRICHED_SCHEMA.fields
+
+
+def enrich_with_profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed comments with their authors' profiles as they were when the comments were written."""
+    run = StreamRun(spark, "enrich_with_history")
+    _, model = inputs.model(spark, folder)
+    _run(jobs.start_enrich_with_history(_log_stream(spark, folder), model, lambda s: inputs.profile_changes(s, folder), run.table,
+                                        run.checkpoint, available_now=True))
+    return read_batches(spark, run.table, StructType(ENRICHED_WITH_HISTORY))
+
+
 def classify_comment_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each streamed comment with its predicted class and class probabilities."""
     run = StreamRun(spark, "classify")
@@ -77,6 +90,15 @@ def classify_comment_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, run.table, ("partition int, offset bigint, text string, prediction double, probability array<double>"))
 
 
+def score_across_model_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each streamed comment scored by the model version that held when it was logged."""
+    run = StreamRun(spark, "score_with_versions")
+    registry = new_scratch_path(spark, "model_registry")
+    retrain_on_drift(spark, folder, registry)
+    _run(jobs.start_score_with_versions(_log_stream(spark, folder), registry, run.table, run.checkpoint, available_now=True))
+    return read_batches(spark, run.table, jobs.SCORED_BY_VERSION)
+
+
 LANDED = ("partition int, offset bigint, log_time timestamp, user_id string, platform string, event_time timestamp, "
     "text string, post_id string, topic string"
 )
@@ -93,7 +115,7 @@ def dedupe_resent_comments(spark: SparkSession, folder: str) -> DataFrame:
     """The comment stream with producer re-sends within ten minutes dropped."""
     run = StreamRun(spark, "dedupe")
     _run(jobs.start_dedupe_resends(_log_stream(spark, folder), run.table, run.checkpoint, available_now=True))
-    return read_batches(spark, run.table, ("partition int, offset bigint, log_time timestamp, value_text string"))
+    return jobs.resend_sink(run.table, run.checkpoint).read(spark)
 
 
 def stream_running_topic_counts(spark: SparkSession, folder: str) -> DataFrame:

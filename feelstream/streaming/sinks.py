@@ -8,14 +8,18 @@ table as the union of the batch folders.
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feelstream.sources import files
+
 log = logging.getLogger("feelstream.streaming")
 
 
@@ -26,6 +30,19 @@ def batch_folder(table: str, batch_id: int) -> str:
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Idempotent write of one micro-batch's rows."""
     df.write.mode("overwrite").parquet(batch_folder(table, batch_id))
+    files.made_here(batch_folder(table, batch_id))
+
+
+def manifest_folder(table: str) -> str:
+    return f"{table.rstrip('/')}/_manifests"
+
+
+def last_manifest(spark: SparkSession, table: str) -> tuple[int, dict]:
+    """Number and content of the newest manifest (see ``compaction``); 0 and an empty one without any."""
+    numbers = [int(name) for name in files.names(spark, manifest_folder(table)) if name.isdigit()]
+    if not numbers:
+        return 0, {}
+    return max(numbers), json.loads(files.read_text(spark, f"{manifest_folder(table)}/{max(numbers):09d}"))
 
 
 def record_batch_count(spark: SparkSession, log_table: str, batch_id: int, row_count: int) -> None:
@@ -34,22 +51,31 @@ def record_batch_count(spark: SparkSession, log_table: str, batch_id: int, row_c
     )
 
 
-def read_batches(spark: SparkSession, table: str, schema: StructType | str, keep_batch_id: bool = False) -> DataFrame:
-    """All batch folders of a table as one DataFrame (empty with ``schema`` if none exist yet).
+def read_batches(spark: SparkSession, table: str, schema: StructType | str, keep_batch_id: bool = False, through: int | None = None) -> DataFrame:
+    """All rows of a table that a stream wrote (none, with ``schema``, if there aren't any yet).
 
-    ``schema`` is a StructType or a DDL string.
+    ``schema`` is a StructType or a DDL string. Rows of a compacted table come from its merged files
+    and the later batches; those from merged files have no ``batch_id``. ``through`` leaves out batches after it.
     """
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    try:
-        df = spark.read.option("basePath", table).parquet(f"{table.rstrip('/')}/batch_id=*")
-    except AnalysisException:
-        # No batch has written rows yet.
-        return spark.createDataFrame([], schema)
-    cols = [f.name for f in schema.fields]
-    if keep_batch_id and "batch_id" not in cols:
-        cols = [*cols, "batch_id"]
-    return df.select(*[f"`{c}`" for c in cols])
+    table = table.rstrip("/")
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    columns = [f"`{c}`" for c in schema.fieldNames()]
+    if keep_batch_id and "batch_id" not in schema.fieldNames():
+        columns.append("batch_id")
+    _, manifest = last_manifest(spark, table)
+    parts = []
+    if manifest:
+        merged = spark.read.schema(schema).parquet(f"{table}/{manifest['folder']}")
+        parts.append(merged.withColumn("batch_id", F.lit(None).cast("int")) if keep_batch_id else merged)
+    batches = [n for n in files.names(spark, table) if n.startswith("batch_id=")]
+    if batches:
+        df = spark.read.option("basePath", table).parquet(f"{table}/batch_id=*")
+        df = df.where(F.col("batch_id") > manifest["through"]) if manifest else df
+        parts.append(df if through is None else df.where(F.col("batch_id") <= through))
+    if not parts:
+        empty = spark.createDataFrame([], schema)
+        return empty.withColumn("batch_id", F.lit(None).cast("int")).select(*columns) if keep_batch_id else empty
+    return reduce(DataFrame.unionByName, [p.select(*columns) for p in parts])
 
 
 class BatchTableSink:

@@ -11,7 +11,7 @@ import duckdb
 def duck(folder: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ("comment_log", "user_profiles", "emotion_corpus"):
+    for t in ("comment_log", "user_profiles", "emotion_corpus", "profile_changes"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

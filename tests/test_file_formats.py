@@ -21,6 +21,17 @@ def test_users_csv_binds_columns_by_position(spark, tmp_path):
     }
 
 
+def test_users_csv_keeps_every_text(spark, tmp_path):
+    # Made-up names with everything that a comma-separated file has a meaning for.
+    names = ['a "b" c', '"', "x,y", "line\nbreak", "line\r\nbreak", " blanks ", "", None, "\\", '\\"', "😀 é", "#no comment", "null"]
+    lines = ["id,name,mail"]
+    for i, name in enumerate(names):
+        lines.append(f"{i}," if name is None else f'{i},"{name.replace(chr(34), chr(34) * 2)}"')
+    (tmp_path / "users.csv").write_bytes("\n".join(lines).encode())
+    rows = read_user_profiles(spark, str(tmp_path / "users.csv"), fmt="csv").collect()
+    assert {int(r.User_id): r.Name for r in rows} == dict(enumerate(names))
+
+
 def test_json_lines_corpus_without_the_top_labels_gives_six_probabilities(spark, tmp_path):
     file = tmp_path / "corpus.jsonl"
     # Made-up posts.

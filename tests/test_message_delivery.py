@@ -1,6 +1,7 @@
 """Streams take the topic they are given; re-sends are dropped and nothing else is."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,14 +37,37 @@ def test_landing_takes_messages_of_the_given_topic(spark, tmp_path):
     assert [r.text for r in read_batches(spark, table, "partition int, offset bigint, text string").collect()] == ["a"]
 
 
-def test_resends_after_an_empty_batch_are_dropped_and_late_messages_kept(spark, tmp_path):
+def _without_resends(rows):
+    """Offsets kept by the rule itself, for distinct (offset, minute, value)."""
+    rows = sorted(set(rows), key=lambda r: (r[1], r[0]))
+    return sorted(
+        o for i, (o, m, v) in enumerate(rows) if not v or not any(w == v and m - n <= 10 for _, n, w in rows[:i])
+    )
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_dropped_resends_do_not_depend_on_batches(spark, tmp_path, seed):
+    rnd = random.Random(seed)
+    rows = [(o, rnd.randrange(60), rnd.choice([b"a", b"b", b"c", b"", None])) for o in range(60)]
+    rows += rnd.sample(rows, 5)  # exported copies
+    # Up to ten minutes out of order, with empty batches and replayed ones.
+    rows.sort(key=lambda r: r[1] + rnd.uniform(0, 10))
+    sink, at, number = jobs.ResendDedupeSink(str(tmp_path / "table"), str(tmp_path / "state"), 600), 0, 0
+    while at < len(rows):
+        size = rnd.choice([0, 5, 20])
+        for _ in range(rnd.choice([1, 1, 2])):
+            sink(_messages(spark, rows[at : at + size]), number)
+        at, number = at + size, number + 1
+    assert sorted(r.offset for r in sink.read(spark).collect()) == _without_resends(rows)
+
+
+def test_state_holds_recent_values_and_late_messages_are_kept(spark, tmp_path):
     sink = jobs.ResendDedupeSink(str(tmp_path / "table"), str(tmp_path / "state"), 600)
-    batches = [[(0, 40, b"a")], [], [(1, 41, b"a"), (2, 10, b"late"), (3, 35, b"a")]]
-    for number, rows in enumerate(batches):
+    for number, rows in enumerate([[(0, 0, b"a"), (1, 100, b"b")], [(2, 101, b"b"), (3, 1, b"a")]]):
         sink(_messages(spark, rows), number)
-    kept = read_batches(spark, str(tmp_path / "table"), "partition int, offset bigint, value_text string")
-    # Offset 3 lies before the first "a" in the log, so it isn't a copy of it.
-    assert sorted(r.offset for r in kept.collect()) == [0, 2, 3]
+    assert sorted(r.offset for r in sink.read(spark).collect()) == [0, 1, 3]
+    state = spark.read.parquet(str(tmp_path / "state" / "slot=1"))
+    assert [bytes(r.first.value) for r in state.collect()] == [b"b"]
 
 
 @pytest.mark.parametrize(

@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from feelstream.operators import resends
 from feelstream.operators.profiles import dedupe_profiles
 from feelstream.operators.sessions import gap_sessions
 from feelstream.operators.sketches import frequent_items
@@ -85,7 +86,11 @@ def _resend_rows(spark, rows):
 
 
 def test_resends_chain_and_split_batches(spark):
-    from feelstream.operators.resends import keep_first_sends
+    nothing = spark.createDataFrame([], resends.STATE_DDL)
+
+    def kept_of(merged):
+        """All kept messages: decisions that are final and those still open."""
+        return resends.newly_final(merged, F.lit(None).cast("long")).unionByName(resends.still_open(merged))
 
     t = dt.datetime(2024, 3, 1)
     m = dt.timedelta(minutes=1)
@@ -97,11 +102,11 @@ def test_resends_chain_and_split_batches(spark):
         (0, 3, t + 2 * m, b"c"), (1, 2, t + 12 * m, b"c"),
         (0, 4, t, None), (0, 5, t, b""), (1, 3, t + m, None),
     ]
-    kept, _ = keep_first_sends(_resend_rows(spark, rows))
+    kept = kept_of(resends.merge_sends(_resend_rows(spark, rows), nothing))
     expected = {(0, 0), (0, 2), (1, 1), (0, 3), (0, 4), (0, 5), (1, 3)}
     assert {(r.partition, r.offset) for r in kept.collect()} == expected
     first = [r for r in rows if r[2] < t + 10 * m]
     second = [r for r in rows if r[2] >= t + 10 * m]
-    k1, state = keep_first_sends(_resend_rows(spark, first))
-    k2, _ = keep_first_sends(_resend_rows(spark, second), prior_state=state)
-    assert {(r.partition, r.offset) for r in k1.collect() + k2.collect()} == expected
+    state = resends.recent(resends.merge_sends(_resend_rows(spark, first), nothing))
+    kept = kept_of(resends.merge_sends(_resend_rows(spark, second), state))
+    assert {(r.partition, r.offset) for r in kept.collect()} == expected
