@@ -8,6 +8,7 @@ their centres are too far apart for any two of their vectors to be close.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +20,10 @@ from feelstream.llm.components import connected_components
 from feelstream.llm.tables import written
 
 BLOCK_VECTORS = 2000
-_LEAF_RADIUS = 0.05
+_CENTRES_AT_ONCE = 64
 _PAIRS_AT_ONCE = 100_000
+# Pairs of nodes with more pairs of children than this are compared by one matrix product.
+_DENSE = 2_000
 
 
 @dataclass(frozen=True)
@@ -35,16 +38,21 @@ class Level:
 
 def cover_tree(points: np.ndarray) -> list[Level]:
     """Levels from the root down to single vectors, for unit vectors."""
-    # The furthest vector becomes the next centre, so each level's centres are the first ones.
+    # Each level keeps the centres above it and adds vectors that lie outside all radii.
     n = len(points)
-    order, gaps = [0], [np.inf]
-    near = np.linalg.norm(points - points[0], axis=1)
-    while len(order) < n and near.max() > _LEAF_RADIUS:
-        new = int(near.argmax())
-        order.append(new)
-        gaps.append(near[new])
-        near = np.minimum(near, np.linalg.norm(points - points[new], axis=1))
-    sizes = sorted({int((np.array(gaps) > radius).sum()) for radius in 2.0 ** np.arange(1, -6, -1)} | {1, len(order)})  # one root, also if rounding puts opposite vectors over 2 apart
+    order, sizes = [0], [1]
+    near = points @ points[0]  # product with the nearest centre
+    for radius in 2.0 ** np.arange(0, -6, -1):
+        limit = 1 - radius**2 / 2
+        while len(far := np.flatnonzero(near < limit)[:_CENTRES_AT_ONCE]):
+            products, new = points[far] @ points[far].T, []
+            for i in range(len(far)):
+                if not new or products[i, new].max() < limit:
+                    new.append(i)
+            order += far[new].tolist()
+            np.maximum(near, (points @ points[far[new]].T).max(1), out=near)
+        sizes.append(len(order))
+    sizes = sorted(set(sizes))
     levels, nodes = [], np.arange(n)  # from the bottom: the nodes that need a parent
     owner = np.arange(n)  # of each vector, among them
     for size in reversed(sizes):
@@ -73,6 +81,31 @@ def _expanded(a: np.ndarray, b: np.ndarray, one: Level, two: Level, same: bool)
     return one.below[one.first[a][pair] + left], two.below[two.first[b][pair] + right]
 
 
+def _open_children(
+    x: np.ndarray, y: np.ndarray, parents: tuple[Level, Level], nodes: tuple[Level, Level], a: np.ndarray, b: np.ndarray, same: bool, reach: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of children of each pair of nodes that may hold vectors within ``reach`` of each other."""
+    (above, beside), (one, two) = parents, nodes
+    size = (above.first[a + 1] - above.first[a]) * (beside.first[b + 1] - beside.first[b])
+    # Nodes with many children: all products at once, some rows at a time.
+    for p, q in zip(a[size > _DENSE], b[size > _DENSE], strict=True):
+        left, right = above.below[above.first[p] : above.first[p + 1]], beside.below[beside.first[q] : beside.first[q + 1]]
+        columns, rows = y[two.centres[right]].T, max(1, _PAIRS_AT_ONCE * 10 // len(right))
+        for k in range(0, len(left), rows):
+            some = left[k : k + rows]
+            limit = one.radii[some][:, None] + two.radii[right] + reach
+            i, j = np.nonzero(x[one.centres[some]] @ columns >= 1 - limit**2 / 2 - 1e-12)
+            once = i + k <= j if same and p == q else slice(None)
+            yield some[i[once]], right[j[once]]
+    # Others a few at a time, so that their children's pairs fit into memory.
+    a, b, size = a[size <= _DENSE], b[size <= _DENSE], size[size <= _DENSE]
+    cuts = np.flatnonzero(np.diff(np.cumsum(size) // _PAIRS_AT_ONCE)) + 1
+    for p, q in zip(np.split(a, cuts), np.split(b, cuts), strict=True):
+        p, q = _expanded(p, q, above, beside, same)
+        near = np.linalg.norm(x[one.centres[p]] - y[two.centres[q]], axis=1) <= one.radii[p] + two.radii[q] + reach
+        yield p[near], q[near]
+
+
 def close_pairs(x: np.ndarray, y: np.ndarray | None, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Indexes of all pairs of unit vectors with at least ``cosine``: within x, or from x to y."""
     same = y is None
@@ -81,8 +114,12 @@ def close_pairs(x: np.ndarray, y: np.ndarray | None, cosine: float) -> tuple[np.
     trees = [cover_tree(x)]
     trees.append(trees[0] if same else cover_tree(y))
     depth = max(map(len, trees))
-    # The shorter tree waits at its root, which is put above itself.
-    trees = [[Level(t[0].centres, t[0].radii, np.array([0, len(t[0].centres)]), np.arange(len(t[0].centres)))] * (depth - len(t)) + t for t in trees]
+    # The shorter tree waits at its root, which is put above itself. Below the last level lie the vectors.
+    trees = [
+        [Level(t[0].centres, t[0].radii, np.array([0, len(t[0].centres)]), np.arange(len(t[0].centres)))] * (depth - len(t))
+        + [*t, Level(np.arange(len(v)), np.zeros(len(v)), np.zeros(0, int), np.zeros(0, int))]
+        for t, v in zip(trees, (x, y), strict=True)
+    ]
     found: list[tuple[np.ndarray, np.ndarray]] = []
     work = [(0, np.zeros(1, dtype=np.int64), np.zeros(1, dtype=np.int64))]
     while work:
@@ -93,17 +130,9 @@ def close_pairs(x: np.ndarray, y: np.ndarray | None, cosine: float) -> tuple[np.
                 close &= a != b
             found.append((a[close], b[close]))
             continue
-        one, two = trees[0][level], trees[1][level]
-        apart = np.linalg.norm(x[one.centres[a]] - y[two.centres[b]], axis=1)
-        open_pairs = apart <= one.radii[a] + two.radii[b] + reach
-        a, b = a[open_pairs], b[open_pairs]
-        # A few nodes at a time, so that their children's pairs fit into memory.
-        sizes = np.cumsum((one.first[a + 1] - one.first[a]) * (two.first[b + 1] - two.first[b]))
-        cuts = np.flatnonzero(np.diff(sizes // _PAIRS_AT_ONCE)) + 1
-        for p, q in zip(np.split(a, cuts), np.split(b, cuts), strict=True):
-            if len(p):
-                p, q = _expanded(p, q, one, two, same)
-                work += [(level + 1, p[k : k + _PAIRS_AT_ONCE], q[k : k + _PAIRS_AT_ONCE]) for k in range(0, len(p), _PAIRS_AT_ONCE)]
+        parents, nodes = ((trees[0][k], trees[1][k]) for k in (level, level + 1))
+        for p, q in _open_children(x, y, parents, nodes, a, b, same, reach):
+            work += [(level + 1, p[k : k + _PAIRS_AT_ONCE], q[k : k + _PAIRS_AT_ONCE]) for k in range(0, len(p), _PAIRS_AT_ONCE)]
     return tuple(np.concatenate(side) for side in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 2
 
 

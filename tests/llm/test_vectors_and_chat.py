@@ -17,6 +17,21 @@ def test_cover_trees_find_exactly_the_close_pairs():
     assert sorted(zip(a, b, strict=True)) == sorted(zip(*np.nonzero(close[:150, 150:]), strict=True))
 
 
+def test_links_across_blocks_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(covertree, "BLOCK_VECTORS", 40)
+    rng = np.random.default_rng(3)
+    points = np.concatenate([rng.normal(size=(60, 8)), rng.normal(size=(12, 8)).repeat(20, 0) + 0.1 * rng.normal(size=(240, 8))])
+    labels = rng.integers(0, 2, len(points))
+    rows = [(i, v.tolist(), int(k)) for i, (v, k) in enumerate(zip(points, labels))]
+    got = covertree.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).orderBy("vec_id").collect()
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    close = (unit @ unit.T >= 0.98) & (labels[:, None] == labels)
+    lowest = np.arange(len(points))
+    for _ in lowest:
+        lowest = np.where(close, lowest, len(points)).min(1)
+    assert [r.n_links for r in got] == (close.sum(1) - 1).tolist() and [r.component_id for r in got] == lowest.tolist()
+
+
 def test_odd_vectors_link_with_nothing(spark):
     inf, nan = float("inf"), float("nan")
     rows = [(1, [1.0, 0.0], 0), (2, [2.0, 0.0], 0), (3, [1.0, 0.0], 0), (4, [1.0, 0.0], 1), (5, [1.0, 0.0], None), (6, None, 0)]
