@@ -117,7 +117,8 @@ def learn_prototypes(labelled: DataFrame, per_language: int = 3000) -> Prototype
             ["lang", "vector"],
         )
 
-    sample = rows.join(shares, "lang").where(drawn).select("text", "lang").repartition(tasks)
+    # One row per language: the texts stay where they are until the sample is drawn.
+    sample = rows.join(F.broadcast(shares), "lang").where(drawn).select("text", "lang").repartition(tasks)
     sums: dict[str, np.ndarray] = {}
     for lang, vector in sorted(map(tuple, sample.mapInArrow(run, "lang string, vector array<double>").collect())):
         sums[lang] = sums.get(lang, 0) + np.array(vector)
@@ -129,13 +130,13 @@ def learn_prototypes(labelled: DataFrame, per_language: int = 3000) -> Prototype
     return Prototypes(list(sums), centred / np.linalg.norm(centred, axis=1, keepdims=True), mean)
 
 
-def identify(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) from its column ``text``.
+def identify(docs: DataFrame, prototypes: Prototypes, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """``docs`` with the language of its column ``text`` and a score from 0 to 1, under ``names``.
 
     Null texts and texts without letters get ``und`` and 0. Columns of ``docs`` with these two
     names are replaced; all others stay.
     """
-    kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
+    kept = [c for c in docs.columns if c.lower() not in names]
     place = kept.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,9 +145,9 @@ def identify(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
             found = [prototypes.closest(encoder.vector(t.as_py())) for t in batch.column(place)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                [*kept, "lang_pred", "score"],
+                [*kept, *names],
             )
 
     rows = docs.select(*kept)
-    added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    added = [T.StructField(names[0], T.StringType()), T.StructField(names[1], T.DoubleType())]
     return rows.mapInArrow(run, T.StructType([*rows.schema.fields, *added]))

@@ -193,7 +193,7 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
 
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     row = ["doc_id", "text_hash", "template", "license", "size"]
-    likely = _likely(rows, known, least)
+    likely = written(_likely(rows, known, least), "likely_licenses")  # its size tells whether the texts must be shuffled
     some = rows.alias("d").join(likely.alias("t"), same_row("d", "t")).select("d.*", "likely").dropDuplicates(["doc_id", "text_hash"])
     hits = _bigrams(some).join(known, "bigram").where(F.array_contains("likely", F.col("template"))).select(*row, "bigram", "uses", "place")
     hits = written(hits, "license_words")

@@ -211,8 +211,8 @@ def sanitized(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
     terms = written(revealing_terms(docs, identifiers(docs)) if terms is None else terms, "terms")
     told = terms.select(F.col("doc_id"), F.col("text_hash"), _terms_pattern().alias("pattern"))
     columns = [F.col(f"d.`{c}`") for c in docs.columns]
-    rows = docs.withColumn("text_hash", F.xxhash64("text")).alias("d").join(told.alias("t"), same_row("d", "t"), "left")
-    rows = rows.select(*columns, F.col("pattern").alias("\0pattern"))
+    same = F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.xxhash64("d.text") == F.col("t.text_hash"))
+    rows = docs.alias("d").join(told.alias("t"), same, "left").select(*columns, F.col("t.pattern").alias("\0pattern"))
     for kind in IDENTIFIERS:
         rows = rows.withColumn("\0found", _found(F.col("text"), kind)).withColumn("text", _masked(kind))
     # Terms come last: an identifier may hold one, and must still be found.

@@ -17,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feelstream.llm.tables import written
+from feelstream.llm.tables import frequency_cut, written
 
-# The most frequent pre-tokens, about 15 MB, that every task receives.
+# How many of the most frequent pre-tokens every task receives, and how many bytes each has at most.
 FREQUENT = 1_000_000
+SHORT = 32
 
 _CUT = "\0"
 # Places where this kind of tokenizer always cuts: before a blank that a visible character
@@ -92,7 +93,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, frequent: int = FREQUENT)
     row each. Other columns are ignored.
     """
     known = written(vocabulary(docs, tokenizer_path), "pretokens")
-    top = known.orderBy(F.desc("uses"), "pretoken").limit(frequent).select("pretoken", "pieces").toArrow()
+    short = known.where(F.octet_length("pretoken") <= SHORT)
+    top = short.where(F.col("uses") >= frequency_cut(short, "uses", frequent)).select("pretoken", "pieces").toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(top.combine_chunks())
     fields = ["doc_id", "text_hash", "n_bytes", "copies", "pretoken", "n"]
 
