@@ -6,7 +6,7 @@ again as the next stage's ``docs``. All stages but the last keep the columns of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feelstream.llm import decontaminate, language, packing, pii, queries, simhash
@@ -15,9 +15,9 @@ from feelstream.llm.tables import written
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without any language, and names the language of those without a label."""
-    found = language.identify(docs, language.learn_prototypes(docs))
-    lang = F.coalesce("lang", "lang_pred").alias("lang")
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*(lang if c == "lang" else F.col(f"`{c}`") for c in docs.columns))
+    found = language.identify(docs, language.learn_prototypes(docs), names=("\0lang", "\0score"))
+    lang = F.coalesce("lang", "\0lang").alias("lang")
+    return found.where(F.col("\0lang") != language.UNKNOWN).select(*(lang if c == "lang" else F.col(f"`{c}`") for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,15 +26,28 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Of repeated rows one stays. Documents without an id can't be told apart by it and stay.
     """
     groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").withColumn("\0hash", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "\0hash"]).select(docs.columns)
+    copies = written(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
+    return _without_repeated_rows(docs.join(copies, "doc_id", "left_anti").select(docs.columns))
+
+
+def _same_row(docs: str, keys: str) -> Column:
+    """Joins documents to ``doc_id`` and ``text_hash``; rows without an id are told apart by their text."""
+    return F.col(f"{docs}.doc_id").eqNullSafe(F.col(f"{keys}.doc_id")) & (F.xxhash64(f"{docs}.text") == F.col(f"{keys}.text_hash"))
+
+
+def _without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """Of rows with the same id and text one stays. Only such rows are compared as a whole."""
+    counted = docs.groupBy("doc_id", F.xxhash64("text").alias("text_hash")).agg(F.count("*").alias("rows"))
+    repeated = written(counted.where("rows > 1").drop("rows"), "repeated").alias("r")
+    single = docs.alias("d").join(repeated, _same_row("d", "r"), "left_anti")
+    return single.unionByName(docs.alias("d").join(repeated, _same_row("d", "r"), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that repeat ten words of a benchmark item."""
+    """Drops documents that repeat ten words of a benchmark item, also those without an id."""
     hits = decontaminate.find_windows(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(written(hits.select("doc_id").distinct(), "contaminated"), "doc_id", "left_anti").select(docs.columns)
+    contaminated = written(hits.select("doc_id", "text_hash").distinct(), "contaminated")
+    return docs.alias("d").join(contaminated.alias("c"), _same_row("d", "c"), "left_anti")
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
