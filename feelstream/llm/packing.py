@@ -21,13 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feelstream.llm.tables import written
+from feelstream.llm.tables import text_slices, written
 
 END_ID = 1
 # A full stop or comma after a word is a piece of its own; cut off, it leaves fewer different words.
 _WORD_END = r"([\p{L}\p{N}])([.,]+)(\s|$)"
 _KNOWN_WORDS = 500_000
 _TEXTS_AT_ONCE = 500
+# Text that a task takes apart at once.
+_BYTES_AT_ONCE = 8_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -101,7 +103,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path)
-        for batch in batches:
+        for batch in (some for batch in batches for some in text_slices(batch, "text", _BYTES_AT_ONCE)):
             rows = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.ids(batch.column(1)), strict=True):
                 data = memoryview(ids.tobytes() + END_ID.to_bytes(4, "little"))
