@@ -83,3 +83,8 @@ ENRICHED_SCHEMA = StructType(
     ]
 )
 ENRICHED_COLUMNS = tuple(f.name for f in ENRICHED_SCHEMA.fields)
+
+# The same for comments with the profile version that held when they were written: one row per comment.
+ENRICHED_WITH_HISTORY_SCHEMA = StructType(
+    [StructField("partition", IntegerType()), StructField("offset", LongType()), StructField("change_id", LongType()), *ENRICHED_SCHEMA.fields]
+)

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feelstream.plans import inputs
 from feelstream.plans.model import retrain_on_drift
-from feelstream.schemas import ENRICHED_SCHEMA
+from feelstream.schemas import ENRICHED_SCHEMA, ENRICHED_WITH_HISTORY_SCHEMA
 from feelstream.session import new_scratch_path
 from feelstream.sources.tables import table_path
 from feelstream.sources.topics import table_as_stream
@@ -70,16 +69,13 @@ def stream_profile_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, run.table, ENRICHED_SCHEMA)
 
 
-ENRICHED_WITH_HISTORY = StructType.fromDDL("partition int, offset bigint, change_id bigint").fields + ENRICHED_SCHEMA.fields
-
-
 def enrich_with_profile_history(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed comments with their authors' profiles as they were when the comments were written."""
     run = StreamRun(spark, "enrich_with_history")
     _, model = inputs.model(spark, folder)
     _run(jobs.start_enrich_with_history(_log_stream(spark, folder), model, lambda s: inputs.profile_changes(s, folder), run.table,
                                         run.checkpoint, available_now=True))
-    return read_batches(spark, run.table, StructType(ENRICHED_WITH_HISTORY))
+    return read_batches(spark, run.table, ENRICHED_WITH_HISTORY_SCHEMA)
 
 
 def classify_comment_stream(spark: SparkSession, folder: str) -> DataFrame:
