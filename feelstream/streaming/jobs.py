@@ -25,10 +25,12 @@ from feelstream.operators.messages import bad_messages, comment_messages, parse_
 from feelstream.operators.model_versions import published_models
 from feelstream.operators.profile_history import enriched_with_history, versions
 from feelstream.schemas import COMMENT_TOPIC
-from feelstream.streaming.sinks import BatchTableSink, read_batches, write_batch
+from feelstream.streaming.sinks import BatchTableSink, Snapshots, UpsertSink, read_batches, write_batch
 
 DEFAULT_INTERVAL = "5 seconds"
 WATERMARK_DELAY = "10 minutes"
+TOPIC_COUNTS = "topic string, platform string, n_comments bigint"
+LATEST_COMMENTS = "user_id string, partition int, offset bigint, event_time timestamp, text string, n_comments bigint"
 SCORED_BY_VERSION = "partition int, offset bigint, log_time timestamp, model_day date, text string, emotion string"
 # Messages as the re-send filter delivers them.
 DELIVERED = "partition int, offset bigint, log_time timestamp, value_text string"
@@ -194,37 +196,26 @@ def start_landing(log: DataFrame, landed: str, quarantine: str, checkpoint: str,
 def start_running_topic_counts(log: DataFrame, table: str, checkpoint: str, available_now: bool = False,
                                interval: str = DEFAULT_INTERVAL, 
                  topic: str = COMMENT_TOPIC, copies: str = "exact") -> StreamingQuery:
-    """Live comment counts per payload topic and platform; the whole table is rewritten each
-    batch from the aggregation state kept in the checkpoint."""
+    """Live comment counts per payload topic and platform. Each batch writes the whole table anew from
+    the aggregation state kept in the checkpoint; readers take its newest snapshot."""
     counts = (
         parse_comments(comment_messages(log, topic, copies)).where("is_object").groupBy("topic", "platform").agg(F.count("*").alias("n_comments"))
     )
-
-    def overwrite(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-
-    return _start(counts, overwrite, checkpoint, available_now, interval, mode="complete")
+    return _start(counts, Snapshots(table, TOPIC_COUNTS).write, checkpoint, available_now, interval, mode="complete")
 
 
 def start_latest_comment_per_author(log: DataFrame, table: str, checkpoint: str, available_now: bool = False,
                                     interval: str = DEFAULT_INTERVAL, 
                  topic: str = COMMENT_TOPIC, copies: str = "exact") -> StreamingQuery:
     """Upsert each author's most recent comment (greatest event time, then log time, partition,
-    offset). The aggregation emits changed authors per batch; each batch's upserts go to their
-    own folder, and the latest folder per author wins on read (see ``read_latest``)."""
+    offset) and number of comments. The aggregation emits the authors that changed; the table's newest
+    snapshot has one row per author."""
     comments = parse_comments(comment_messages(log, topic, copies)).where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
     latest = comments.groupBy("user_id").agg(
         F.max(F.struct("event_time", "log_time", "partition", "offset", "text")).alias("c"),
         F.count("*").alias("n_comments"),
-    ).select("user_id", "c.partition", "c.offset", "c.event_time", "c.text", "c.log_time", "n_comments")
-    return _start(latest, BatchTableSink(table), checkpoint, available_now, interval, mode="update")
-
-
-def read_latest(spark: SparkSession, table: str, key: str, schema) -> DataFrame:
-    """Compact an upsert log: for each key, the row of the highest batch id."""
-    rows = read_batches(spark, table, schema, keep_batch_id=True)  # schema: StructType or DDL
-    cols = [c for c in rows.columns if c not in (key, "batch_id")]
-    return rows.groupBy(key).agg(F.max_by(F.struct(*cols), "batch_id").alias("r")).select(key, *[F.col(f"r.`{c}`").alias(c) for c in cols])
+    ).select("user_id", "c.partition", "c.offset", "c.event_time", "c.text", "n_comments")
+    return _start(latest, UpsertSink(table, "user_id", LATEST_COMMENTS), checkpoint, available_now, interval, mode="update")
 
 
 def start_windowed_emotion_counts(log: DataFrame, model: PipelineModel, table: str, checkpoint: str,
@@ -278,38 +269,30 @@ def start_rate_alerts(log: DataFrame, table: str, checkpoint: str, window: str =
 class ResendDedupeSink:
     """foreachBatch step of the re-send filter.
 
-    Batch N writes the rows that became final to its own folder of the table, then its state to the
-    slot that batch N - 2 used. A replayed batch finds the state of the one before it unchanged, and readers
-    take the table up to the batch of the newest state.
+    Batch N writes the rows that became final to its own folder of the table, then its state.
+    Readers take the table up to the batch of the newest state.
     """
 
     def __init__(self, table: str, state_root: str, delay_seconds: int):
         self.table = table
-        self.state_root = state_root
+        self.states = Snapshots(state_root, resends.STATE_DDL)
         self.delay_seconds = delay_seconds
 
-    def _slot(self, batch_id: int) -> str:
-        return f"{self.state_root}/slot={batch_id % 2}"
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark, delay = batch.sparkSession, self.delay_seconds
-        prior = spark.read.schema(resends.STATE_DDL).parquet(self._slot(batch_id - 1)) if batch_id else spark.createDataFrame([], resends.STATE_DDL)
+        delay, prior = self.delay_seconds, self.states.before(batch.sparkSession, batch_id)
         settled = resends.settled_before(prior, delay)
         merged = resends.merge_sends(batch.where(resends.in_time(settled)), prior, delay).persist()
         try:
-            final = resends.newly_final(merged, settled, delay).unionByName(resends.too_late(batch, settled))
-            write_batch(final, self.table, batch_id)
-            state = resends.recent(merged, delay).withColumn("written_by", F.lit(batch_id).cast("bigint"))
-            state.write.mode("overwrite").parquet(self._slot(batch_id))
+            write_batch(resends.newly_final(merged, settled, delay).unionByName(resends.too_late(batch, settled)), self.table, batch_id)
+            self.states.write(resends.recent(merged, delay), batch_id)
         finally:
             merged.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far without re-sends, including those whose decision is still open."""
-        states = spark.read.schema(f"{resends.STATE_DDL}, written_by bigint").parquet(f"{self.state_root}/slot=*")
-        last = states.agg(F.max("written_by")).first()[0]
+        last, state = self.states.newest(spark)
         final = read_batches(spark, self.table, DELIVERED, keep_batch_id=True).where(F.col("batch_id") <= F.lit(last)).drop("batch_id")
-        return final.unionByName(resends.still_open(states.where(F.col("written_by") == last), self.delay_seconds))
+        return final.unionByName(resends.still_open(state, self.delay_seconds))
 
 
 def start_dedupe_resends(log: DataFrame, table: str, checkpoint: str, delay_seconds: int = 600,

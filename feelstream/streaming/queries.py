@@ -16,7 +16,7 @@ from feelstream.session import new_scratch_path
 from feelstream.sources.tables import table_path
 from feelstream.sources.topics import table_as_stream
 from feelstream.streaming import jobs
-from feelstream.streaming.sinks import read_batches
+from feelstream.streaming.sinks import Snapshots, read_batches
 
 
 class StreamRun:
@@ -118,20 +118,14 @@ def stream_running_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running comment counts per payload topic and platform, after the last batch."""
     run = StreamRun(spark, "topic_counts")
     _run(jobs.start_running_topic_counts(_log_stream(spark, folder), run.table, run.checkpoint, available_now=True))
-    return spark.read.parquet(run.table).select("topic", "platform", "n_comments")
-
-
-LATEST = ("user_id string, partition int, offset bigint, event_time timestamp, text string, log_time timestamp, n_comments bigint"
-)
+    return Snapshots(run.table, jobs.TOPIC_COUNTS).newest(spark)[1]
 
 
 def stream_latest_comment_per_author(spark: SparkSession, folder: str) -> DataFrame:
     """Each author's most recent comment, upserted batch by batch."""
     run = StreamRun(spark, "latest")
     _run(jobs.start_latest_comment_per_author(_log_stream(spark, folder), run.table, run.checkpoint, available_now=True))
-    return jobs.read_latest(spark, run.table, "user_id", LATEST).select(
-        "user_id", "partition", "offset", "event_time", "text", "n_comments"
-    )
+    return Snapshots(run.table, jobs.LATEST_COMMENTS).newest(spark)[1]
 
 
 def stream_windowed_emotion_counts(spark: SparkSession, folder: str) -> DataFrame:

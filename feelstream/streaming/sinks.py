@@ -78,6 +78,53 @@ def read_batches(spark: SparkSession, table: str, schema: StructType | str, keep
     return reduce(DataFrame.unionByName, [p.select(*columns) for p in parts])
 
 
+class Snapshots:
+    """A table that every micro-batch replaces as a whole.
+
+    Batch N writes to the slot that batch N - 2 used. So a replayed batch finds the table of the one
+    before it unchanged, and readers always find a complete table. ``ddl`` names its columns.
+    """
+
+    def __init__(self, root: str, ddl: str):
+        self.root = root.rstrip("/")
+        self.ddl = ddl
+
+    def _slot(self, batch_id: int) -> str:
+        return f"{self.root}/slot={batch_id % 2}"
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The table as the batch before ``batch_id`` left it."""
+        return spark.read.schema(self.ddl).parquet(self._slot(batch_id - 1)) if batch_id else spark.createDataFrame([], self.ddl)
+
+    def write(self, table: DataFrame, batch_id: int) -> None:
+        table.withColumn("written_by", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(self._slot(batch_id))
+
+    def newest(self, spark: SparkSession) -> tuple[int | None, DataFrame]:
+        """The last batch that wrote, and its table."""
+        if not files.names(spark, self.root):
+            return None, spark.createDataFrame([], self.ddl)
+        slots = spark.read.schema(f"{self.ddl}, written_by bigint").parquet(f"{self.root}/slot=*")
+        last = slots.agg(F.max("written_by")).first()[0]
+        return last, slots.where(F.col("written_by") == F.lit(last)).drop("written_by", "slot")
+
+
+class UpsertSink:
+    """Keeps one row per ``key``: rows of a micro-batch replace the stored ones with the same key."""
+
+    def __init__(self, table: str, key: str, ddl: str):
+        self.key = key
+        self.snapshots = Snapshots(table, ddl)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        stored = self.snapshots.before(batch.sparkSession, batch_id)
+        batch = batch.select(*stored.columns).persist()
+        try:
+            unchanged = stored.join(batch.select(self.key), self.key, "left_anti").select(*stored.columns)
+            self.snapshots.write(unchanged.unionByName(batch), batch_id)
+        finally:
+            batch.unpersist()
+
+
 class BatchTableSink:
     """Callable for ``writeStream.foreachBatch``: count, log, skip empty batches, write.
 

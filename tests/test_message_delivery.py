@@ -12,7 +12,7 @@ from feelstream.operators.messages import bad_messages, parse_comments
 from feelstream.schemas import COMMENT_TOPIC
 from feelstream.sources.topics import file_stream
 from feelstream.streaming import jobs
-from feelstream.streaming.sinks import read_batches
+from feelstream.streaming.sinks import UpsertSink, read_batches
 
 ENVELOPE = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int, "
@@ -70,6 +70,14 @@ def test_state_holds_recent_values_and_late_messages_are_kept(spark, tmp_path):
     assert [bytes(r.first.value) for r in state.collect()] == [b"b"]
 
 
+def test_upserts_keep_one_row_per_key_also_when_a_batch_is_replayed(spark, tmp_path):
+    sink = UpsertSink(str(tmp_path / "latest"), "k", "k string, v int")
+    for number, rows in [(0, [("a", 1), ("b", 1)]), (1, [("a", 2)]), (1, [("a", 2)]), (2, []), (3, [("c", 3)])]:
+        sink(spark.createDataFrame(rows, "k string, v int"), number)
+    last, table = sink.snapshots.newest(spark)
+    assert last == 3 and sorted(map(tuple, table.collect())) == [("a", 2), ("b", 1), ("c", 3)]
+
+
 @pytest.mark.parametrize(
     ("value", "is_object"),
     [(b'{"text":"a"}', True), (b'{"text":"a"} x', False), (b'{"text":"a"}{"text":"b"}', False), (b'{"text":"a","text":"b"}', True), (b"[1]", False), (b"", False), (None, False)],
