@@ -26,7 +26,7 @@ from feelstream.llm.tables import text_slices, written
 END_ID = 1
 # A full stop or comma after a word is a piece of its own; cut off, it leaves fewer different words.
 _WORD_END = r"([\p{L}\p{N}])([.,]+)(\s|$)"
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 200_000
 _TEXTS_AT_ONCE = 500
 # Text that a task takes apart at once.
 _BYTES_AT_ONCE = 8_000_000
