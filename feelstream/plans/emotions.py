@@ -19,7 +19,8 @@ from feelstream.session import new_scratch_path
 
 
 def enriched(spark: SparkSession, folder: str) -> DataFrame:
-    return enriched_rows(inputs.profiles(spark, folder), inputs.scored_comments(spark, folder))
+    comments = inputs.scored_comments(spark, folder, "user_id", "platform", "event_time", "post_id", "topic")
+    return enriched_rows(inputs.profiles(spark, folder), comments)
 
 
 def enrich_comment_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

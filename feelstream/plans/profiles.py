@@ -35,7 +35,8 @@ def profile_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def joined_comments(spark: SparkSession, folder: str) -> DataFrame:
-    return join_users(inputs.profiles(spark, folder), inputs.comments(spark, folder), extra=("partition", "offset"))
+    comments = inputs.comments(spark, folder, "user_id", "platform", "event_time", "text", "post_id", "topic")
+    return join_users(inputs.profiles(spark, folder), comments, extra=("partition", "offset"))
 
 
 def join_comments_to_users(spark: SparkSession, folder: str) -> DataFrame:
