@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feelstream.llm.spans import let, running_totals
 
 END = "</turn>\n"
+END_TOKENS = 4  # "</", "turn", ">" and the line feed
 
 
 def _escaped(text: Column) -> Column:
@@ -29,38 +30,49 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def _estimated_tokens(text: Column) -> Column:
+    return F.ceil(F.length(text) / 4) + F.octet_length(text) - F.length(text)
+
+
 def format_conversations(
-    turns: DataFrame, budget: int = 2048, history_tokens: int = 256, history_turns: int = 2, chars_per_token: int = 4
+    turns: DataFrame, budget: int = 2048, history_tokens: int = 256, history_turns: int = 2, tokens: str | None = None
 ) -> DataFrame:
     """(conv_id, first_turn, text, repeated, loss): one row per window of a conversation.
 
     ``turns`` has the columns ``conv_id``, ``turn``, ``role`` and ``text``; turns are ordered by
     ``turn`` (nulls first), then role and text. Null roles and texts count as empty, a null
     ``conv_id`` is a conversation of its own, repeated rows are turns like any others, and other
-    columns are ignored. Tokens are estimated from characters.
+    columns are ignored. ``tokens`` names a column with the number of tokens of each text. Without it
+    four ASCII characters count as a token, and others nearly as many as they have bytes in UTF-8.
 
     ``first_turn`` is the place of the window's first new turn in the conversation, ``repeated``
     the number of turns before it in ``text``, ``loss`` the spans (start, end; code points) of the
     assistant texts to train on. Only a window with a turn of over half the budget left beside the
-    system turn and history can exceed the budget; no text is cut.
+    system turn and history can exceed the budget; no text is cut. A system turn of over half the
+    budget stands in the first window alone, since repeating it would leave no room for turns.
     """
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     up_to = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    known = F.col(tokens) if tokens else F.lit(None).cast("long")
+    rows = turns.select(
+        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"), known.alias("known")
+    )
     head = F.concat(F.lit("### "), F.replace(_escaped(F.col("role")), F.lit(":"), F.lit("\\:")), F.lit(": "))
     rows = rows.select(
-        "conv_id", "turn", "role", "text", head.alias("head"), _escaped(F.col("text")).alias("body"), F.row_number().over(in_order).alias("place")
+        "conv_id", "turn", "role", "text", "known", head.alias("head"), _escaped(F.col("text")).alias("body"), F.row_number().over(in_order).alias("place")
     )
-    tokens = F.ceil((F.length("head") + F.length("body") + len(END)) / chars_per_token)
+    size = _estimated_tokens(F.col("head")) + END_TOKENS + F.coalesce("known", _estimated_tokens(F.col("body")))
     is_system = (F.col("place") == 1) & (F.lower("role") == "system")
-    rows = rows.withColumn("tokens", tokens)
-    # Half of what a window has left: turns whose totals fall into the same half-sized step add
-    # up to less than the step and one more turn. Longer turns get windows of their own.
-    first = F.first(F.when(is_system, F.struct("head", "body", "tokens")), ignorenulls=True).over(up_to)
+    rows = rows.withColumn("tokens", size)
+    repeatable = is_system & (F.col("tokens") <= budget / 2)
+    first = F.first(F.when(repeatable, F.struct("head", "body", "tokens")), ignorenulls=True).over(up_to)
     rows = rows.withColumn("total", F.sum("tokens").over(up_to)).withColumn("system", first)
-    step = F.greatest(F.lit(1), F.floor((budget - history_tokens - F.coalesce("system.tokens", F.lit(0))) / 2))
-    long_turn = F.col("tokens") > F.col("step")
-    rows = rows.withColumn("step", step).withColumn("long_turns", F.count_if(long_turn).over(up_to))
+    # Turns whose totals fall into the same step add up to less than the step and one more turn. So the
+    # step is what a window has left beside the longest turn. Turns over half of that room get windows of their own.
+    rows = rows.withColumn("room", F.greatest(F.lit(2), budget - history_tokens - F.coalesce("system.tokens", F.lit(0))))
+    long_turn = F.col("tokens") > F.col("room") / 2
+    longest = F.max(F.when(~long_turn, F.col("tokens"))).over(Window.partitionBy("conv_id"))
+    rows = rows.withColumn("step", F.col("room") - F.coalesce(longest, F.lit(0))).withColumn("long_turns", F.count_if(long_turn).over(up_to))
     unit = F.struct(F.floor(F.col("total") / F.col("step")), "long_turns", long_turn)
     rows = rows.withColumn("unit", unit)
     starts = F.coalesce(F.lag("unit").over(in_order) != F.col("unit"), F.lit(True))

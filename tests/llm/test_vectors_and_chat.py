@@ -1,5 +1,7 @@
 """Embedding links against all pairs, and chat windows against the turns they were made from."""
 
+import hashlib
+
 import numpy as np
 
 from feelstream.llm import chat, covertree
@@ -54,6 +56,41 @@ def test_windows_hold_every_turn_once(spark):
     assert all(len(r.text) <= 4 * 200 for r in rows if len(r.turns) > 1)
 
 
+def test_windows_of_short_turns_are_well_filled(spark):
+    # Made-up turns of 30 to 80 known tokens.
+    turns = [(c, t, "system" if t == 0 else "user", f"{t} ", 30 + (t * 7 + c) % 51) for c in range(3) for t in range(400)]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string, size long")
+    windows = chat.read_back(chat.format_conversations(table, tokens="size")).collect()
+    # The template takes room, too: "### user: " and the end of the turn.
+    size = {(c, t): n + 3 + chat.END_TOKENS for c, t, _, _, n in turns}
+    filled = []
+    for w in windows:
+        shown = [int(part.split(": ")[1]) for part in w.text.split(chat.END)[:-1]]
+        filled.append(sum(size[w.conv_id, t] for t in shown))
+    assert max(filled) <= 2048 and sum(filled) / len(filled) > 0.8 * 2048
+
+
+def test_a_huge_system_turn_is_not_repeated(spark):
+    turns = [(1, t, "system" if t == 0 else "assistant", "x" * (50_000 if t == 0 else 400)) for t in range(200)]
+    rows = chat.read_back(chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))).orderBy("first_turn").collect()
+    assert [t.text for r in rows for t in r.turns] == [t[3] for t in turns]
+    assert sum(len(r.text) for r in rows) < 1.5 * sum(len(t[3]) for t in turns)
+
+
+def test_conversation_digests_equal_those_of_the_turns(spark):
+    # Made-up turns; the conversation without an id counts as one, too.
+    turns = [(c, t, ("user", "assistant", None)[t % 3], (None, "é😀 ### </turn>", "\\", "a" * 900)[(t + (c or 0)) % 4]) for c in (1, 2, None) for t in range(40)]
+    schema = "conv_id long, turn long, role string, text string"
+    found = {r.conv_id: r for r in chat.conversation_digests(spark.createDataFrame(turns, schema)).collect()}
+    for c in (1, 2, None):
+        mine = [(role or "", text or "") for conv, _, role, text in turns if conv == c]
+        learned = "".join(text for role, text in mine if role == "assistant")
+        digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
+        assert found[c].n_turns == 40 and found[c].turns_sha256 == digest("".join(f"{role}\n{text}\n" for role, text in mine))
+        assert (found[c].loss_chars, found[c].loss_sha256) == (len(learned), digest(learned))
+    assert chat.conversation_digests(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_vectors_opposite_to_the_first_are_linked():
     rnd = np.random.default_rng(1)
     tried = 0
