@@ -60,13 +60,28 @@ def json_kind(value: Column) -> Column:
     )
 
 
+# A number as a field's value, with what precedes it since the last one: other signs and whole texts.
+_NUMBER_VALUE_RE = r'\G((?:\A\s*+\{)?+(?:[^"{\[0-9-]|"(?:[^"\\]|\\.)*+")*+(?<=[:\s]))(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}])'
+# Numbers that the JSON reader would write in another form.
+_REWRITTEN_NUMBER_RE = r":\s*-?(?:0\s*[,}]|[0-9]+[.eE])"
+
+
+def literal_numbers(value_text: Column) -> Column:
+    """A JSON object whose numbers are texts, so that ``1e5`` or ``1.10`` keep their form.
+
+    Only objects with such numbers change. Those inside a list or a nested object, and after the first of these, stay as they are.
+    """
+    quoted = F.regexp_replace(value_text, _NUMBER_VALUE_RE, '$1"$2"')
+    return F.when(value_text.rlike(_REWRITTEN_NUMBER_RE), quoted).otherwise(value_text)
+
+
 def payload_struct(value: Column, schema=COMMENT_PAYLOAD_SCHEMA) -> Column:
     """One strict JSON parse of the value: the payload fields plus the corrupt-record flag field.
 
     The struct is null for null, empty or blank values; the flag is set for anything that is not
     one JSON object."""
     with_flag = StructType(list(schema.fields) + [StructField(CORRUPT_FIELD, StringType())])
-    return F.from_json(decode_value(value), with_flag, JSON_OPTIONS)
+    return F.from_json(literal_numbers(decode_value(value)), with_flag, JSON_OPTIONS)
 
 
 def object_flag(value: Column, parsed: Column) -> Column:

@@ -46,7 +46,7 @@ def _enriched(profiles: DataFrame, scored_comments: DataFrame, more_keys: list[s
     return profiles.join(c, same, "inner").select(*ENRICHED_COLUMNS)
 
 
-def split_busy_authors(profiles: DataFrame, comments: DataFrame, parts: int = 200) -> tuple[DataFrame, DataFrame]:
+def split_busy_authors(profiles: DataFrame, comments: DataFrame, parts: int = 200, profile_id: str = "User_id") -> tuple[DataFrame, DataFrame]:
     """Both sides with a column ``slice`` that splits the comments of authors with over 1/``parts`` of them.
 
     For micro-batches, in which Spark doesn't split skewed joins by itself. At most ``parts``
@@ -59,7 +59,7 @@ def split_busy_authors(profiles: DataFrame, comments: DataFrame, parts: int = 20
     spread = comments.join(busy, F.col("user_id") == F.col("busy_id"), "left").withColumn(
         "slice", F.pmod(F.xxhash64("partition", "offset"), slices)
     )
-    repeated = profiles.join(busy, F.col("User_id") == F.col("busy_id"), "left").withColumn(
+    repeated = profiles.join(busy, F.col(profile_id) == F.col("busy_id"), "left").withColumn(
         "slice", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1))
     )
     return repeated.drop("busy_id", "slices"), spread.drop("busy_id", "slices")

@@ -4,6 +4,7 @@ of exported envelope files (Parquet) that a producer drops new files into."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feelstream.schemas import ENVELOPE_SCHEMA
 
@@ -46,18 +47,21 @@ def file_stream(
     folder: str,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    schema: StructType = ENVELOPE_SCHEMA,
 ) -> DataFrame:
-    """Envelope files in ``folder`` read as a stream; each file is processed once.
+    """Parquet files in ``folder``, of envelopes or another ``schema``, read as a stream; each file is processed once.
 
     The checkpoint of the query that consumes this stream records which files were processed.
     """
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
 
 
-def table_as_stream(spark: SparkSession, table_file: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def table_as_stream(
+    spark: SparkSession, table_file: str, max_files_per_trigger: int | None = None, schema: StructType = ENVELOPE_SCHEMA
+) -> DataFrame:
     """One exported table file read through the file-stream source (its folder, filtered by name)."""
     folder, _, name = table_file.rstrip("/").rpartition("/")
-    return file_stream(spark, folder, name, max_files_per_trigger)
+    return file_stream(spark, folder, name, max_files_per_trigger, schema)

@@ -36,7 +36,8 @@ SCORED_BY_VERSION = "partition int, offset bigint, log_time timestamp, model_day
 DELIVERED = "partition int, offset bigint, log_time timestamp, value_text string"
 
 
-def _start(df: DataFrame, sink: Callable, checkpoint: str, available_now: bool, interval: str, mode: str = "append") -> StreamingQuery:
+def start_batches(df: DataFrame, sink: Callable, checkpoint: str, available_now: bool, interval: str, mode: str = "append") -> StreamingQuery:
+    """Run ``sink`` on every micro-batch of ``df``."""
     writer = df.writeStream.foreachBatch(sink).outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
@@ -52,6 +53,19 @@ def scored_comment_stream(log: DataFrame, model: PipelineModel, topic: str = COM
     return score(model, comments).withWatermark("event_time", WATERMARK_DELAY)
 
 
+def dated_comments(log: DataFrame, topic: str, copies: str) -> DataFrame:
+    """Comments with a time, for windows that close by watermark.
+
+    A comment dated over ten minutes after it was logged takes its log time. So a single wrong date
+    can't move the watermark past the windows of all other comments.
+    """
+    comments = parse_comments(comment_messages(log, topic, copies)).where(F.col("event_time").isNotNull())
+    possible = F.col("event_time") <= F.col("log_time") + F.expr(f"interval {WATERMARK_DELAY}")
+    return comments.withColumn("event_time", F.when(possible, F.col("event_time")).otherwise(F.col("log_time"))).withWatermark(
+        "event_time", WATERMARK_DELAY
+    )
+
+
 class EnrichingSink:
     """Joins the scored comments of each micro-batch to the profiles and hands the rows to ``sink``.
 
@@ -82,7 +96,7 @@ def start_enrich(log: DataFrame, model: PipelineModel, profiles: DataFrame, tabl
     """
     sink = sink or BatchTableSink(table, count_log)
     scored = scored_comment_stream(log, model, topic, copies)
-    return _start(scored, EnrichingSink(sink, lambda _: profiles), checkpoint, available_now, interval)
+    return start_batches(scored, EnrichingSink(sink, lambda _: profiles), checkpoint, available_now, interval)
 
 
 def start_enrich_refreshing(log: DataFrame, model: PipelineModel, load_profiles: Callable[[SparkSession], DataFrame],
@@ -92,7 +106,7 @@ def start_enrich_refreshing(log: DataFrame, model: PipelineModel, load_profiles:
     """Like ``start_enrich``, but reads the users file again at every micro-batch: profile changes
     written while the stream runs are joined from the next batch on."""
     sink = EnrichingSink(BatchTableSink(table), load_profiles)
-    return _start(scored_comment_stream(log, model, topic, copies), sink, checkpoint, available_now, interval)
+    return start_batches(scored_comment_stream(log, model, topic, copies), sink, checkpoint, available_now, interval)
 
 
 def start_enrich_with_history(log: DataFrame, model: PipelineModel, load_changes: Callable[[SparkSession], DataFrame],
@@ -104,7 +118,7 @@ def start_enrich_with_history(log: DataFrame, model: PipelineModel, load_changes
     stream runs count from the next batch on. They never alter rows of comments written before them.
     """
     sink = EnrichingSink(BatchTableSink(table), lambda spark: versions(load_changes(spark)), enriched_with_history)
-    return _start(scored_comment_stream(log, model, topic, copies), sink, checkpoint, available_now, interval)
+    return start_batches(scored_comment_stream(log, model, topic, copies), sink, checkpoint, available_now, interval)
 
 
 def start_classify(log: DataFrame, model: PipelineModel, table: str, checkpoint: str, show_rows: int = 20,
@@ -113,7 +127,7 @@ def start_classify(log: DataFrame, model: PipelineModel, table: str, checkpoint:
     """Score each comment of the topic and print class and probabilities per micro-batch."""
     comments = parse_comments(comment_messages(log, topic, copies)).select("partition", "offset", "text")
     scored = score(model, comments).select("partition", "offset", "text", "prediction", "probability")
-    return _start(scored, BatchTableSink(table, show_rows=show_rows), checkpoint, available_now, interval)
+    return start_batches(scored, BatchTableSink(table, show_rows=show_rows), checkpoint, available_now, interval)
 
 
 class VersionedScoringSink:
@@ -160,7 +174,7 @@ def start_score_with_versions(log: DataFrame, registry: str, table: str, checkpo
     A new version (see ``operators.model_versions``) never changes rows of messages logged before it holds.
     """
     comments = parse_comments(comment_messages(log, topic, copies)).select("partition", "offset", "log_time", "text")
-    return _start(comments, VersionedScoringSink(BatchTableSink(table), registry), checkpoint, available_now, interval)
+    return start_batches(comments, VersionedScoringSink(BatchTableSink(table), registry), checkpoint, available_now, interval)
 
 
 class LandingSink:
@@ -190,7 +204,7 @@ def start_landing(log: DataFrame, landed: str, quarantine: str, checkpoint: str,
                   interval: str = DEFAULT_INTERVAL, 
                  topic: str = COMMENT_TOPIC, copies: str = "exact") -> StreamingQuery:
     """Land typed comments and quarantine unreadable messages, once each across restarts."""
-    return _start(comment_messages(log, topic, copies), LandingSink(landed, quarantine), checkpoint, available_now, interval)
+    return start_batches(comment_messages(log, topic, copies), LandingSink(landed, quarantine), checkpoint, available_now, interval)
 
 
 def start_running_topic_counts(log: DataFrame, table: str, checkpoint: str, available_now: bool = False,
@@ -201,7 +215,7 @@ def start_running_topic_counts(log: DataFrame, table: str, checkpoint: str, avai
     counts = (
         parse_comments(comment_messages(log, topic, copies)).where("is_object").groupBy("topic", "platform").agg(F.count("*").alias("n_comments"))
     )
-    return _start(counts, Snapshots(table, TOPIC_COUNTS).write, checkpoint, available_now, interval, mode="complete")
+    return start_batches(counts, Snapshots(table, TOPIC_COUNTS).write, checkpoint, available_now, interval, mode="complete")
 
 
 def start_latest_comment_per_author(log: DataFrame, table: str, checkpoint: str, available_now: bool = False,
@@ -215,7 +229,7 @@ def start_latest_comment_per_author(log: DataFrame, table: str, checkpoint: str,
         F.max(F.struct("event_time", "log_time", "partition", "offset", "text")).alias("c"),
         F.count("*").alias("n_comments"),
     ).select("user_id", "c.partition", "c.offset", "c.event_time", "c.text", "n_comments")
-    return _start(latest, UpsertSink(table, "user_id", LATEST_COMMENTS), checkpoint, available_now, interval, mode="update")
+    return start_batches(latest, UpsertSink(table, "user_id", LATEST_COMMENTS), checkpoint, available_now, interval, mode="update")
 
 
 def start_windowed_emotion_counts(log: DataFrame, model: PipelineModel, table: str, checkpoint: str,
@@ -224,30 +238,25 @@ def start_windowed_emotion_counts(log: DataFrame, model: PipelineModel, table: s
                  topic: str = COMMENT_TOPIC, copies: str = "exact") -> StreamingQuery:
     """Final emotion counts per event-time window, emitted once the watermark passes the window."""
     counts = (
-        scored_comment_stream(log, model, topic, copies)
-        .where(F.col("emotion").isNotNull() & F.col("event_time").isNotNull())
+        score(model, dated_comments(log, topic, copies).where(F.col("text").isNotNull()))
         .groupBy(F.window("event_time", window).alias("w"), "emotion")
         .agg(F.count("*").alias("n_comments"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "emotion", "n_comments")
     )
-    return _start(counts, BatchTableSink(table), checkpoint, available_now, interval)
+    return start_batches(counts, BatchTableSink(table), checkpoint, available_now, interval)
 
 
 def start_author_sessions(log: DataFrame, table: str, checkpoint: str, gap: str = "30 minutes",
                           available_now: bool = False, interval: str = DEFAULT_INTERVAL, 
                  topic: str = COMMENT_TOPIC, copies: str = "exact") -> StreamingQuery:
     """Activity sessions per author, emitted once closed by the event-time watermark."""
-    comments = (
-        parse_comments(comment_messages(log, topic, copies))
-        .where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-        .withWatermark("event_time", WATERMARK_DELAY)
-    )
+    comments = dated_comments(log, topic, copies).where(F.col("user_id").isNotNull())
     sessions = (
         comments.groupBy("user_id", F.session_window("event_time", gap).alias("s"))
         .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"), F.count("*").alias("n_comments"))
         .select("user_id", "session_start", "session_end", "n_comments")
     )
-    return _start(sessions, BatchTableSink(table), checkpoint, available_now, interval)
+    return start_batches(sessions, BatchTableSink(table), checkpoint, available_now, interval)
 
 
 def start_rate_alerts(log: DataFrame, table: str, checkpoint: str, window: str = "5 minutes", threshold: int = 10,
@@ -263,7 +272,7 @@ def start_rate_alerts(log: DataFrame, table: str, checkpoint: str, window: str =
         .where(F.col("n_comments") > threshold)
         .select("user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_comments")
     )
-    return _start(counts, BatchTableSink(table), checkpoint, available_now, interval, mode="update")
+    return start_batches(counts, BatchTableSink(table), checkpoint, available_now, interval, mode="update")
 
 
 class ResendDedupeSink:
@@ -308,7 +317,7 @@ def start_dedupe_resends(log: DataFrame, table: str, checkpoint: str, delay_seco
     """
     # Exported copies of a message are merged like re-sends, so no state is kept for them.
     msgs = comment_messages(log, topic, copies="none")
-    return _start(msgs, resend_sink(table, checkpoint, delay_seconds), checkpoint, available_now, interval)
+    return start_batches(msgs, resend_sink(table, checkpoint, delay_seconds), checkpoint, available_now, interval)
 
 
 def resend_sink(table: str, checkpoint: str, delay_seconds: int = 600) -> ResendDedupeSink:

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from feelstream.plans import inputs
 from feelstream.plans.model import retrain_on_drift
-from feelstream.schemas import ENRICHED_SCHEMA, ENRICHED_WITH_HISTORY_SCHEMA
+from feelstream.schemas import CHANGE_SCHEMA, ENRICHED_SCHEMA, ENRICHED_WITH_HISTORY_SCHEMA
 from feelstream.session import new_scratch_path
 from feelstream.sources.tables import table_path
 from feelstream.sources.topics import table_as_stream
 from feelstream.streaming import jobs
 from feelstream.streaming.sinks import Snapshots, read_batches
+from feelstream.streaming.waiting import start_enrich_waiting, waiting_sink
 
 
 class StreamRun:
@@ -78,6 +79,15 @@ def enrich_with_profile_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, run.table, ENRICHED_WITH_HISTORY_SCHEMA)
 
 
+def enrich_waiting_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments from before their author's first profile, enriched once it arrived."""
+    run = StreamRun(spark, "enrich_waiting")
+    _, model = inputs.model(spark, folder)
+    changes = table_as_stream(spark, table_path(folder, "profile_changes"), schema=CHANGE_SCHEMA)
+    _run(start_enrich_waiting(_log_stream(spark, folder), changes, model, run.table, run.checkpoint, available_now=True))
+    return waiting_sink(model, run.table, run.checkpoint).read(spark)
+
+
 def classify_comment_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each streamed comment with its predicted class and class probabilities."""
     run = StreamRun(spark, "classify")
@@ -95,7 +105,8 @@ def score_across_model_updates(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, run.table, jobs.SCORED_BY_VERSION)
 
 
-LANDED = ("partition int, offset bigint, log_time timestamp, user_id string, platform string, event_time timestamp, "
+LANDED = (
+    "partition int, offset bigint, log_time timestamp, user_id string, platform string, event_time timestamp, "
     "text string, post_id string, topic string"
 )
 

@@ -6,7 +6,7 @@ import math
 from pyspark.sql import functions as F
 
 from feelstream.functions.emotions import name_emotion
-from feelstream.functions.messages import format_event_time, json_kind, parse_event_time
+from feelstream.functions.messages import format_event_time, json_kind, parse_event_time, payload_fields
 from feelstream.functions.profiles import age_band, age_in_years, canonical_id, profile_date
 from feelstream.functions.text import english_stop_words, kept_tokens, tokens
 from feelstream.operators.features import document_frequency, hashing_tf_rows
@@ -129,3 +129,18 @@ def test_document_frequency_counts_empty_documents(spark):
     idf = {r.bucket: (r.doc_freq, r.idf) for r in document_frequency(df).collect()}
     assert len(idf) == 10000
     assert idf[5645] == (2, math.log(4 / 3)) and idf[6240][1] == math.log(2) and idf[0] == (0, math.log(4))
+
+
+def test_numbers_keep_their_literal_text(spark):
+    values = {
+        '{"user_id":1e5,"text":"a: 1e5, \\"b\\": 2.50"}': ("1e5", 'a: 1e5, "b": 2.50'),
+        '{"text":"x{[", "user_id" : -1.10E+3 }': ("-1.10E+3", "x{["),
+        '{"user_id":0.10000000000000000000001,"text":-0}': ("0.10000000000000000000001", "-0"),
+        '{"user_id":12345678901234567890123,"text":1.0}': ("12345678901234567890123", "1.0"),
+        '{"user_id":01.5,"text":"x"}': None,
+        '{"user_id":1.,"text":"x"}': None,
+        '{1.5:1.5}': None,
+    }
+    df = spark.createDataFrame([(v.encode(),) for v in values], "v binary")
+    got = df.select(payload_fields(F.col("v")).alias("p")).collect()
+    assert [r.p and (r.p.user_id, r.p.text) for r in got] == list(values.values())

@@ -1,9 +1,11 @@
 """The emotion classifier: null handling, saved class names, round trip, quality bars."""
 
+import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
-from feelstream.operators.classifier import class_names_of, fit_classifier, load_model, save_model, score, training_rows
+from feelstream.operators.classifier import ClassifierSettings, class_names_of, fit_classifier, load_model, save_model, score, training_rows
 from feelstream.plans import inputs, model as model_plans
 from feelstream.schemas import EMOTION_NAMES
 from feelstream.session import new_scratch_path
@@ -54,3 +56,27 @@ def test_round_trip_query(spark, sf001):
     rows = model_plans.model_round_trip(spark, sf001)
     assert rows.where(~F.col("prediction_before").eqNullSafe(F.col("prediction_after"))).count() == 0
     assert rows.count() == inputs.comments(spark, sf001).count()
+
+
+def test_fit_ends_where_the_penalised_loss_is_flat(spark):
+    # Made-up texts of five words, none of them a stop word.
+    words = ["gloomy", "cheerful", "adoring", "furious", "storm"]
+    texts = [(" ".join(words[(i * k + k) % 5] for k in range(1, 4)), (i + i // 20) % 5 % 3) for i in range(60)]
+    rows = spark.createDataFrame(texts, "text string, label bigint")
+    model = fit_classifier(rows, ClassifierSettings(max_iter=1000, tol=1e-12))
+    lr = next(s for s in model.stages if isinstance(s, LogisticRegressionModel))
+    data = rows
+    for stage in model.stages[: model.stages.index(lr)]:
+        data = stage.transform(data)
+    found = data.select("features", "label").collect()
+    x, y = np.array([r.features.toArray() for r in found]), np.array([r.label for r in found])
+    used = x.any(axis=0)
+    x, spread = x[:, used], x[:, used].std(axis=0, ddof=1)
+    weights = lr.coefficientMatrix.toArray()[:, used]
+    margins = x @ weights.T + lr.interceptVector.toArray()
+    p = np.exp(margins - margins.max(axis=1, keepdims=True))
+    p /= p.sum(axis=1, keepdims=True)
+    # The penalty is on the weights of features scaled to a spread of one.
+    error = p - np.eye(len(EMOTION_NAMES))[y]
+    gradient = error.T @ (x / spread) / len(x) + 0.3 * weights * spread
+    assert np.abs(gradient).max() < 1e-5 and np.abs(weights).max() > 0.01
