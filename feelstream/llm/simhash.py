@@ -86,8 +86,11 @@ def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
         F.col("fingerprint").alias("other"),
     )
     apart = F.col("turned").bitwiseXOR(F.col("other_turned"))
+    # Spark estimates both sides without the rows that explode adds, and would broadcast a side
+    # that fills the driver's memory.
     return (
-        exact.join(filed, "chain")
+        exact.hint("merge")
+        .join(filed, "chain")
         .where((F.col("cleared") > 0) | (F.col("other") < F.col("fingerprint")))
         .where(F.bit_count(apart.bitwiseAND(F.lit((1 << 48) - 1))) <= 2)
         .where(F.bit_count(apart) <= max_bits)

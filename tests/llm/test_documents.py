@@ -148,6 +148,13 @@ def test_near_duplicates_equal_brute_force(spark):
 
 
 @needs_tokenizers
+def test_fingerprint_chains_are_not_broadcast(spark, capsys):
+    prints = spark.range(100).select(F.xxhash64("id").alias("fingerprint"))
+    simhash.close_pairs(prints).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_token_counts_and_packing_equal_the_tokenizer(spark):
     from tokenizers import Tokenizer
 
