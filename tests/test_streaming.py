@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from feelstream.plans import activity, emotions, inputs, model as model_plans
-from feelstream.streaming import queries as streams
+from feelstream.streaming import jobs, queries as streams
 
 
 def rows(df):
@@ -80,3 +80,12 @@ def test_dedupe_resent_matches_brute_force(spark, sf001):
             kept.add((m.partition, m.offset))
         last[v] = m.timestamp
     assert got == kept
+
+
+def test_a_stream_keeps_state_in_the_parts_it_was_started_with(spark, tmp_path):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.range(20).write.parquet(f"{tmp_path}/in")
+    ids = spark.readStream.schema("id bigint").parquet(f"{tmp_path}/in").dropDuplicates(["id"])
+    jobs.start_batches(ids, lambda batch, _: batch.count(), f"{tmp_path}/checkpoint", True, "", parts=3).awaitTermination()
+    assert sorted(p.name for p in (tmp_path / "checkpoint/state/0").iterdir() if p.name.isdigit()) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual != "3"
