@@ -31,3 +31,8 @@ def test_drift_covers_every_day_and_emotion(spark, sf001):
         corpus_share = labels[EMOTION_NAMES.index(emotion)] / labels.total()
         assert (r.n_comments, r.n_day) == (counts[day, emotion], days[day])
         assert r.corpus_share == pytest.approx(corpus_share) and r.drift == pytest.approx(r.n_comments / r.n_day - corpus_share)
+
+
+def test_low_confidence_runs_the_model_once_per_comment(spark, sf001):
+    plan = emotions.low_confidence_comments(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("UDF(coalesce(") == 1
