@@ -6,7 +6,7 @@ import math
 from pyspark.sql import functions as F
 
 from feelstream.functions.emotions import name_emotion
-from feelstream.functions.messages import format_event_time, json_kind, parse_event_time, payload_fields
+from feelstream.functions.messages import format_event_time, is_json_object, json_kind, parse_event_time, payload_fields
 from feelstream.functions.profiles import age_band, age_in_years, canonical_id, profile_date
 from feelstream.functions.text import english_stop_words, kept_tokens, tokens
 from feelstream.operators.features import document_frequency, hashing_tf_rows
@@ -144,3 +144,12 @@ def test_numbers_keep_their_literal_text(spark):
     df = spark.createDataFrame([(v.encode(),) for v in values], "v binary")
     got = df.select(payload_fields(F.col("v")).alias("p")).collect()
     assert [r.p and (r.p.user_id, r.p.text) for r in got] == list(values.values())
+
+
+def test_objects_are_told_from_objects_with_text_after_them(spark):
+    values = {
+        '{"text": "a"}': True, ' {"text": "a"}\r\n': True, '{"text": "}"}': True, '{"text": {"a": 1}}': True,
+        '{"text": "a"} x': False, '{"text": "a"} {"text": "b"}': False, '{"text": "a"}, 1': False, '{"text": "a"': False, "[1]}": False,
+    }
+    df = spark.createDataFrame([(v.encode(), v) for v in values], "value binary, text string")
+    assert {r.text: r.is_object for r in df.select("text", is_json_object(F.col("value")).alias("is_object")).collect()} == values
