@@ -1,5 +1,6 @@
 """Emotion tables against plain versions made from scored comments."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -36,3 +37,16 @@ def test_drift_covers_every_day_and_emotion(spark, sf001):
 def test_low_confidence_runs_the_model_once_per_comment(spark, sf001):
     plan = emotions.low_confidence_comments(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("UDF(coalesce(") == 1
+
+
+def test_counted_emotions_are_those_of_the_scored_comments(spark, sf001):
+    columns = ["partition", "offset", "user_id", "emotion"]
+    scored = inputs.scored_comments(spark, sf001, "user_id").where("text is not null").select(columns)
+    counted = inputs.comment_emotions(spark, sf001, "user_id").select(columns)
+    assert Counter(counted.collect()) == Counter(scored.collect())
+
+
+def test_counting_emotions_shuffles_no_texts(spark, sf001):
+    plan = emotions.emotion_by_gender_age(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any(re.search(r"\btext#", line) for line in grouped)
