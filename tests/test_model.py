@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from feelstream.operators.classifier import ClassifierSettings, class_names_of, fit_classifier, load_model, save_model, score, training_rows
@@ -80,3 +80,16 @@ def test_fit_ends_where_the_penalised_loss_is_flat(spark):
     error = p - np.eye(len(EMOTION_NAMES))[y]
     gradient = error.T @ (x / spread) / len(x) + 0.3 * weights * spread
     assert np.abs(gradient).max() < 1e-5 and np.abs(weights).max() > 0.01
+
+
+def test_fitting_on_many_small_parts_takes_few_tasks_a_step(spark, monkeypatch):
+    parts, fit = [], LogisticRegression.fit
+
+    def counted(self, rows, *more):
+        parts.append(rows._jdf.rdd().getNumPartitions())
+        return fit(self, rows, *more)
+
+    monkeypatch.setattr(LogisticRegression, "fit", counted)
+    rows = spark.createDataFrame([("happy", 1), ("sad", 0)] * 50, "text string, label bigint").repartition(100)
+    fit_classifier(rows)
+    assert parts[0] <= 2 * spark.sparkContext.defaultParallelism
