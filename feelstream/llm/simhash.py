@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feelstream.llm.components import connected_components
+from feelstream.llm.components import connected_components, with_least
 from feelstream.llm.tables import written
 
 _HASHES_AT_ONCE = 100_000
@@ -110,9 +110,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     prints = written(fingerprints(docs, shingle_words), "fingerprints")
     values = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     groups = connected_components(close_pairs(values, max_bits)).withColumnRenamed("node", "fingerprint")
-    rooted = values.join(groups, "fingerprint", "left").withColumn(
+    # All sides grow with the documents, but their files are small enough to tempt Spark into broadcasts.
+    rooted = values.join(groups.hint("merge"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
-    named = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = rooted.join(named, "component").select("fingerprint", "component_id")
-    return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    ids = with_least(rooted, "component", "fingerprint", "first_id", "component_id").select("fingerprint", "component_id")
+    return prints.join(ids.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from feelstream.llm import credentials, decontaminate, language, licenses, packing, pii, simhash, tokens
+from feelstream.llm import components, credentials, decontaminate, language, licenses, packing, pii, simhash, tokens
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
@@ -155,6 +155,27 @@ def test_fingerprint_chains_are_not_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_near_duplicates_broadcast_no_side_that_grows(spark, capsys, monkeypatch):
+    def explained(df, kind, write=components.written):
+        df.explain()
+        return write(df, kind)
+
+    monkeypatch.setattr(simhash, "written", explained)
+    monkeypatch.setattr(components, "written", explained)
+    words = [f"w{i}" for i in range(200)]
+    docs = spark.createDataFrame([(i, " ".join(words[: 200 - i % 2])) for i in range(20)], "doc_id long, text string")
+    simhash.near_duplicates(docs).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") >= 6 and "Broadcast" not in plans
+
+
+def test_components_of_a_busy_node_and_a_chain(spark):
+    busy = [(5000, i) for i in range(1000, 2000)]
+    chain = [(i, i + 1) for i in range(-40, -10)]
+    found = components.connected_components(spark.createDataFrame(busy + chain + [(7, 7)], "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == [(i, -40) for i in range(-40, -9)] + [(i, 1000) for i in [*range(1000, 2000), 5000]]
+
+
 def test_token_counts_and_packing_equal_the_tokenizer(spark):
     from tokenizers import Tokenizer
 
